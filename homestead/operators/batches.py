@@ -37,7 +37,7 @@ def replay_groups(
     cols = history.columns
     last = rows.agg(F.max(group_col)).first()[0]
     if last is None:
-        return history.distinct()
+        return history
     tagged = history.select(*cols, F.lit(None).cast(rows.schema[group_col].dataType).alias(_G)).unionByName(
         rows.select(*cols, F.col(group_col).alias(_G))
     )
