@@ -1,22 +1,31 @@
-"""Make the package's own code travel with the Python functions Spark runs in tasks.
+"""Make the package importable in the tasks that run its Python functions.
 
-Executors may not have this package installed or on their path. Functions
-sent to Python workers (text recognition, glyph counting) are therefore
-pickled together with the package's code instead of by module reference.
+Executors may not have this package installed or on their path. Its source is
+packed into one archive that Spark hands to every executor, also to those that
+join later. Workers import it as usual, so what a module keeps in memory, such
+as a vocabulary, serves all tasks of a worker.
 """
 
 from __future__ import annotations
 
-import sys
+import tempfile
+import zipfile
+from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
-_done = False
+_sent: set[str] = set()
 
 
-def ship_package() -> None:
-    """Register the package for by-value pickling (once per driver process)."""
-    global _done
-    if not _done:
-        cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
-        _done = True
+def ship_package(spark: SparkSession) -> None:
+    """Send the package's source to the session's executors, once per application."""
+    context = spark.sparkContext
+    if context.applicationId in _sent:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="homestead-source-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as packed:
+        for source in sorted(package.rglob("*.py")):
+            packed.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _sent.add(context.applicationId)
