@@ -16,6 +16,7 @@ from homestead.llm import (
     kd_shards,
     language_id,
     license_scan,
+    personal_data,
     piecewise_hash,
     source_mix,
 )
@@ -93,3 +94,21 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     found = source_mix.plan_mix(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return found.select("doc.doc_id", "size", "source_size", "target", "taken", "shards")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data; ``base`` columns are of fixed patterns alone."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.PATTERNS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.array_sort(F.concat("base", "found"))).alias("spans"),
+    )
