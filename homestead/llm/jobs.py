@@ -18,6 +18,7 @@ from homestead.llm import (
     license_scan,
     personal_data,
     piecewise_hash,
+    shingle_join,
     source_mix,
 )
 from homestead.session import read_table
@@ -112,3 +113,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.array_sort(F.concat("base", "found"))).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return shingle_join.group_similar(read_table(spark, folder, "documents"), width=4, percent=85)
