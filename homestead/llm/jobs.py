@@ -21,6 +21,9 @@ from homestead.llm import (
     shingle_join,
     source_mix,
 )
+from homestead.llm import (
+    repeated_passages as passages,
+)
 from homestead.session import read_table
 
 
@@ -118,3 +121,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return shingle_join.group_similar(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that several documents have, exactly or nearly."""
+    return passages.find_repeated_passages(read_table(spark, folder, "documents"))

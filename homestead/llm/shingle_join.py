@@ -266,3 +266,16 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     return labelled.join(first, "label", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id")
     )
+
+
+def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group that links connect, all columns as they were.
+
+    Rows are told apart by a hash of doc_id and text, so null and repeated ids
+    do no harm; the row with the smallest hash stays. Whole rows that repeat
+    stay or go together. Documents without words stay.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = group_similar(docs.select(row.alias("doc_id"), "text"), width, percent)
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, row == F.col("gone"), "left_anti")

@@ -19,7 +19,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def _powers_upto(n: int) -> np.ndarray:
     global _powers
     while len(_powers) < n:
-        _powers = np.append(_powers, _powers * (_powers[-1] * _FACTOR))
+        _powers = np.append(_powers, _powers * (_powers[-1:] * _FACTOR))
     return _powers
 
 
