@@ -8,11 +8,12 @@ it is enough to index the first ``k + 1`` signatures of each set in any common
 order. Signatures known to be frequent come last in that order, which keeps
 widely shared passages out of the index without losing a pair.
 
-Sets that share an indexed signature are compared exactly. In each group with a
-common signature all members are first compared with the member closest to the
-others, which joins most near copies. Only members that this leaves in other
-components are then compared with the rest of their group, in blocks of bounded
-size, so neither step lists all pairs of a group.
+In each group with a common signature all members are first compared with the
+member closest to the others, which joins most near copies. Only members that
+this leaves in other components are then compared with the rest of their group,
+in blocks of bounded size, so neither step lists all pairs of a group. These
+comparisons use short histograms, whose distance is never more than that of the
+sets; the few pairs that pass are compared exactly by their texts.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ REPORTED, FREQUENT = 4, 16
 #: Documents that a task compares others with at once.
 BLOCK = 256
 _FLUSH = 4_000_000
+#: Counts in the histogram of a set.
+COUNTS = 512
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -76,21 +79,33 @@ def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.nda
         yield apart, mixed(content + np.arange(parts, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(largest)), counts == 0
 
 
+def histogram(shingles: np.ndarray) -> bytes:
+    """Elements in each of ``COUNTS`` parts of the domain, 255 at most."""
+    return np.minimum(np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=COUNTS), 255).astype(np.uint8).tobytes()
+
+
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows of kind 0: a document's number of shingles and set key. Of kind 1: a signature's count within a task."""
+    """Rows of kind 0: a document's number of shingles, set key and histogram. Of kind 1: a signature's count within a task."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, seen, size = ["kind", "id", "n", "key"], [], 0
+        names, seen, size = ["kind", "id", "n", "key", "counts"], [], 0
 
         def counted() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *seen]), return_counts=True)
             found, n = found[n >= REPORTED].view(np.int64), n[n >= REPORTED]
-            return pa.RecordBatch.from_arrays([pa.array(np.ones(len(n), np.int32)), pa.nulls(len(n), pa.int64()), pa.array(n), pa.array(found)], names)
+            return pa.RecordBatch.from_arrays([pa.array(np.ones(len(n), np.int32)), pa.nulls(len(n), pa.int64()), pa.array(n), pa.array(found), pa.nulls(len(n), pa.binary())], names)
 
         for batch in batches:
             sets = [shingle_set(t.as_py() or b"", width) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.zeros(len(sets), np.int32)), batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64())], names
+                [
+                    pa.array(np.zeros(len(sets), np.int32)),
+                    batch.column(0),
+                    pa.array(map(len, sets), pa.int64()),
+                    pa.array(map(set_key, sets), pa.int64()),
+                    pa.array(map(histogram, sets), pa.binary()),
+                ],
+                names,
             )
             for shingles in {set_key(s): s for s in sets}.values():
                 for _, found, empty in signatures(shingles, percent):
@@ -102,7 +117,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 size = 0
         yield counted()
 
-    return docs.mapInArrow(profile, "kind int, id long, n long, key long")
+    return docs.mapInArrow(profile, "kind int, id long, n long, key long, counts binary")
 
 
 def _frequent(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
@@ -148,51 +163,70 @@ def _indexed(docs: DataFrame, width: int, percent: int, frequent, copied) -> Dat
     return docs.mapInArrow(index, "signature long, vertex long, n long, common long")
 
 
-def _links(items: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare documents in blocks and return similar ones as (a, b).
+def _blocks(items: DataFrame, values: DataFrame) -> DataFrame:
+    """``items`` with ``values`` of their vertices: part by part, targets first."""
+    return items.join(values, "vertex").repartition("group", "part").sortWithinPartitions("group", "part", "query")
+
 
-    ``items`` has group, part, target and vertex. In every part of a group, each
-    row that isn't a target is compared with all targets. One link to each part
-    is enough where its targets are connected; other links are found as well,
-    as every row of another component is compared in its turn.
+def _near_pairs(items: DataFrame, histograms: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a query and a target of its part that can be similar by their histograms.
+
+    ``items`` has group, part, query, vertex and label. Each query is compared
+    with all targets of its part that have another label.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, targets, sizes, hashes, owners = None, [], None, None, None
+        block, targets, table = None, [], None
         for batch in batches:
-            links = []
-            for group, part, query, vertex, text in zip(*(c.to_pylist() for c in batch.columns)):
-                shingles = shingle_set(text, width)
-                if set_key(shingles) != vertex:
-                    continue
+            pairs = [np.empty((2, 0), np.int64)]
+            for group, part, query, vertex, label, n, counts in zip(
+                *(batch.column(c).to_pylist() for c in ("group", "part", "query", "vertex", "label", "n", "counts"))
+            ):
                 if (group, part) != block:
-                    block, targets, hashes = (group, part), [], None
+                    block, targets, table = (group, part), [], None
                 if not query:
-                    targets.append((vertex, shingles))
-                    hashes = None
+                    targets.append((vertex, n, label, np.frombuffer(counts, np.uint8)))
                     continue
                 if not targets:
                     continue
-                if hashes is None:
-                    sizes = np.array([len(s) for _, s in targets])
-                    hashes = np.concatenate([s for _, s in targets])
-                    order = np.argsort(hashes, kind="stable")
-                    hashes, owners = hashes[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-                first, last = np.searchsorted(hashes, shingles), np.searchsorted(hashes, shingles, "right")
-                n = last - first
-                places = np.repeat(last - np.cumsum(n), n) + np.arange(n.sum())
-                common = np.bincount(owners[places], minlength=len(sizes))
-                alike = 100 * common >= percent * (len(shingles) + sizes - common)
-                links += [(vertex, targets[i][0]) for i in np.flatnonzero(alike) if targets[i][0] != vertex]
+                if table is None:
+                    vertices, sizes, labels = (np.array([t[i] for t in targets]) for i in range(3))
+                    table = np.stack([t[3] for t in targets]).astype(np.int16)
+                apart = np.abs(table - np.frombuffer(counts, np.uint8)).sum(1)
+                near = vertices[((100 + percent) * apart <= (100 - percent) * (n + sizes)) & (labels != label)]
+                pairs.append(np.stack([np.minimum(near, vertex), np.maximum(near, vertex)]))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(pairs, 1))), ["a", "b"])
+
+    return _blocks(items, histograms).mapInArrow(compare, "a long, b long").distinct()
+
+
+def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are similar."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, target = None, None
+        for batch in batches:
+            links = []
+            for group, part, query, vertex, text in zip(*(batch.column(c).to_pylist() for c in ("group", "part", "query", "vertex", "text"))):
+                shingles = shingle_set(text, width)
+                if set_key(shingles) != vertex:
+                    continue
+                if not query:
+                    block, target = (group, part), shingles
+                elif (group, part) == block:
+                    common = len(np.intersect1d(target, shingles, True))
+                    if 100 * common >= percent * (len(target) + len(shingles) - common):
+                        links.append((group, vertex))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return (
-        items.join(texts, "vertex")
-        .select("group", "part", (~F.col("target")).alias("query"), "vertex", "text")
-        .repartition("group", "part")
-        .sortWithinPartitions("group", "part", "query")
-        .mapInArrow(compare, "a long, b long")
-    )
+    return _blocks(_stars(pairs.select(F.col("a").alias("leader"), F.col("b").alias("vertex"))), texts).mapInArrow(compare, "a long, b long")
+
+
+def _stars(pairs: DataFrame) -> DataFrame:
+    """Items that compare each vertex with its leader."""
+    queries = _in_parts(pairs, "leader").select(F.col("leader").alias("group"), "part", F.lit(True).alias("query"), "vertex", F.col("vertex").alias("label"))
+    leaders = queries.select("group", "part").distinct().select("group", "part", F.lit(False).alias("query"), F.col("group").alias("vertex"), F.col("group").alias("label"))
+    return queries.union(leaders)
 
 
 def _in_parts(members: DataFrame, group: str) -> DataFrame:
@@ -201,10 +235,13 @@ def _in_parts(members: DataFrame, group: str) -> DataFrame:
     return members.join(parts, group).withColumn("part", F.pmod(F.xxhash64("vertex"), F.col("parts")).cast("int"))
 
 
-def _texts_of(vertices: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
-    """One document's text for each set key."""
-    first = profiles.join(vertices, F.col("key") == F.col("vertex")).groupBy("vertex").agg(F.min("id").alias("id"))
-    return staged(docs.join(first, "id").select("vertex", "text").dropDuplicates(["vertex"]), "similar-texts")
+def _verified(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare pairs of set keys by one document's text for each."""
+    pairs = staged(pairs, "near-pairs")
+    vertices = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    first = profiles.join(vertices, "key").groupBy(F.col("key").alias("vertex")).agg(F.min("id").alias("id"))
+    texts = docs.join(first, "id").select("vertex", "text").dropDuplicates(["vertex"])
+    return staged(_links(pairs, texts, width, percent), "similar-links")
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -232,12 +269,13 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     )
     pairs = members.where(100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n")).select("leader", "vertex").distinct()
     everyone = members.select("signature", "vertex").union(members.select("signature", "leader")).distinct()
-    texts = _texts_of(everyone.select("vertex").distinct(), profiles, docs)
-
-    stars = _in_parts(pairs, "leader")
-    leaders = stars.select("leader", "part").distinct().select(F.col("leader").alias("group"), "part", F.lit(True).alias("target"), F.col("leader").alias("vertex"))
-    stars = stars.select(F.col("leader").alias("group"), "part", F.lit(False).alias("target"), "vertex")
-    links = staged(_links(stars.union(leaders), texts, width, percent), "similar-links")
+    histograms = staged(
+        profiles.join(everyone.select(F.col("vertex").alias("key")).distinct(), "key")
+        .groupBy(F.col("key").alias("vertex"))
+        .agg(F.first("n").alias("n"), F.first("counts").alias("counts")),
+        "set-histograms",
+    )
+    links = _verified(_near_pairs(_stars(pairs), histograms, percent), profiles, docs, width, percent)
 
     labels = connected_components(links)
     label = F.coalesce("label", F.col("vertex"))
@@ -252,11 +290,11 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         .select("signature", "main")
     )
     rest = staged(_in_parts(labelled.join(open_groups, "signature"), "signature"), "open-groups")
-    targets = rest.select(F.col("signature").alias("group"), "part", F.lit(True).alias("target"), "vertex")
+    targets = rest.select(F.col("signature").alias("group"), "part", F.lit(False).alias("query"), "vertex", "label")
     queries = rest.where("label <> main").select(
-        F.col("signature").alias("group"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("target"), "vertex"
+        F.col("signature").alias("group"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("query"), "vertex", "label"
     )
-    more = staged(_links(targets.union(queries), texts, width, percent), "similar-links")
+    more = _verified(_near_pairs(targets.union(queries), histograms, percent), profiles, docs, width, percent)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
