@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homestead.shipping import ship_package
 
 #: Labelled rows that a model is fitted on, at most; languages share them about equally.
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 2000
 ROWS, WIDTH = 4096, 16
 #: Share of known texts of the calibration part that may score below the rejection limit.
 FALSE_REJECTION = 0.001
@@ -108,15 +108,18 @@ def fit_model(texts: list[str], labels: list[str], epochs: int = 20, rate: float
     return model
 
 
-def sample_labelled(labelled: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """At most ``rows`` rows of (text, lang), about as many of each language.
+def sample_labelled(labelled: DataFrame, rows: int = TRAINING_ROWS) -> list[tuple[str, str]]:
+    """At most ``rows`` pairs of text and lang, about as many of each language.
 
     A row's rank is a hash spread over its language's count, so small languages
-    come in whole and the others share the rest.
+    come in whole and the others share the rest. The ranks alone settle which
+    rows are taken; only those rows' texts are collected.
     """
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(1000)
     spread = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) * F.col("n")
-    return labelled.join(F.broadcast(counts.orderBy(F.desc("n")).limit(1000)), "lang").orderBy(spread, "text").select("text", "lang").limit(rows)
+    ranked = labelled.join(F.broadcast(counts), "lang").withColumn("rank", spread)
+    last = ranked.select("rank").orderBy("rank").limit(rows).agg(F.max("rank")).first()[0]
+    return sorted((r["text"], r["lang"]) for r in ranked.where(F.col("rank") <= F.lit(last)).limit(rows).collect())
 
 
 def has_letter(text: Column) -> Column:
@@ -126,8 +129,8 @@ def has_letter(text: Column) -> Column:
 def train_language_model(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit a model on rows with ``text`` and ``lang``; rows without either, or without a letter, don't count."""
     known = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("text", "lang")
-    sample = sample_labelled(known, rows).collect()
-    return fit_model([r["text"] for r in sample], [r["lang"] for r in sample])
+    sample = sample_labelled(known, rows)
+    return fit_model([text for text, _ in sample], [lang for _, lang in sample])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -84,15 +84,19 @@ def passage_keys(shingles: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarr
 def common_passage(a: np.ndarray, b: np.ndarray, at: int, start: int, least: int, percent: int) -> tuple[int, int] | None:
     """The passage of ``b`` around its anchor ``start`` that is like ``a`` around ``at``, as first and last shingle.
 
-    Of all passages with the anchor, those most equal in step are compared: they
-    must have ``percent`` of their distinct shingles in common. The passage is
+    Of all passages with the anchor, those most equal in step are compared: a
+    quarter of their shingles must be equal in step, and ``percent`` of their
+    distinct shingles must be in common. The passage is
     then extended as long as shingles are equal in step.
     """
     before, after = min(at, start, least - 1), min(len(a) - at, len(b) - start, least)
     if before + after < least:
         return None
     equal = np.append(0, np.cumsum(a[at - before : at + after] == b[start - before : start + after]))
-    shift = int(np.argmax(equal[least:] - equal[:-least])) - before
+    runs = equal[least:] - equal[:-least]
+    if 4 * runs.max() < least:
+        return None
+    shift = int(np.argmax(runs)) - before
     at, start = at + shift, start + shift
     x, y = a[at : at + least], b[start : start + least]
     if not np.array_equal(x, y):
