@@ -3,13 +3,15 @@
 :func:`apply_groups_in_order` is the production path: it merges group after
 group with :func:`homestead.operators.relational.upsert`, writes a snapshot
 after each one and records progress in the snapshot folders themselves, so a
-rerun resumes after the last complete snapshot. :func:`replay_groups` computes
+rerun resumes after the last snapshot that is still valid. :func:`replay_groups` computes
 the same final state in one pass (one shuffle on the key) and serves as its
-cross-check and as the merge rule inside one streaming micro-batch.
+cross-check.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,27 +57,30 @@ def replay_groups(
 
 def _group_label(value) -> str:
     text = str(value)
-    return text.zfill(12) if text.isdigit() else text.replace(" ", "T").replace(":", "")
+    return text.zfill(12) if text.isdigit() else re.sub("[^0-9A-Za-z.]", "_", text)
 
 
-def completed_snapshots(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """(group label, snapshot path) of every complete snapshot under ``folder``, oldest first."""
-    jvm = spark.sparkContext._jvm
+def complete_outputs(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Names of the folders under ``folder`` that hold a complete write, with its path.
+
+    Each try at a write has a folder of its own inside, and Spark's ``_SUCCESS``
+    file marks the one that ended well.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = filesystem(spark, folder)
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("group=")):
-            continue
-        for attempt in fs.listStatus(status.getPath()):
-            path = attempt.getPath()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-                done.append((name[len("group="):], str(path)))
-                break
-    return sorted(done)
+    if not fs.exists(path(folder)):
+        return {}
+    done = {}
+    for status in fs.listStatus(path(folder)):
+        for attempt in fs.listStatus(status.getPath()) if status.isDirectory() else ():
+            if fs.exists(path(attempt.getPath(), "_SUCCESS")):
+                done[status.getPath().getName()] = str(attempt.getPath())
+    return done
+
+
+def new_attempt(folder: str, name: str) -> str:
+    """An unused path for one try at writing ``name``."""
+    return f"{folder}/{name}/{uuid.uuid4().hex[:12]}"
 
 
 def apply_groups_in_order(
@@ -88,27 +93,29 @@ def apply_groups_in_order(
 ) -> DataFrame:
     """Merge each group of ``rows`` into ``history`` in increasing order, snapshotting each step.
 
-    After group g the merged state is written as Parquet to
-    ``<folder>/group=<g>/<attempt>/``; Spark's ``_SUCCESS`` marker there
-    records that g was applied. A rerun over the same folder starts from the
-    newest complete snapshot and skips the groups it covers. Reading each
-    snapshot back also cuts the lineage between steps. The group values are
-    collected to order the loop; there is one per batch, not per row.
+    A snapshot is named by its group and by a digest of all groups up to it with
+    their row counts. A rerun over the same folder, with all rows so far, goes
+    on from the newest snapshot whose groups are unchanged. If a late group or
+    more rows of a group have come since, that is the snapshot before them, and
+    later groups are merged again. A group that was merged before and is now
+    missing stops the run with an error. Rows with a null group count as one
+    group, merged first. One count per group comes to the driver.
     """
     cols = history.columns
-    groups = sorted(r[0] for r in rows.select(group_col).distinct().collect())
-    done = completed_snapshots(spark, folder)
-    done_labels = {label for label, _ in done}
-    current = history.select(*cols)
-    if done:
-        current = spark.read.parquet(done[-1][1]).select(*cols)
-    last_done = done[-1][0] if done else None
+    counts = {r[0]: r[1] for r in rows.groupBy(group_col).count().collect()}
+    groups = sorted(counts, key=lambda g: (g is not None, g))
+    done = complete_outputs(spark, folder)
+    if lost := {name.split("-")[0] for name in done} - {f"group={_group_label(g)}" for g in groups}:
+        raise ValueError(f"merged before, but missing from the rows: {', '.join(sorted(lost))}")
+    chain, names = "", []
     for g in groups:
-        label = _group_label(g)
-        if label in done_labels or (last_done is not None and label <= last_done):
-            continue
-        merged = upsert(current, rows.where(F.col(group_col) == F.lit(g)).select(*cols), key)
-        path = f"{folder}/group={label}/{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(path)
-        current = spark.read.parquet(path).select(*cols)
-    return current
+        chain = hashlib.sha256(f"{chain}|{_group_label(g)}|{counts[g]}".encode()).hexdigest()[:16]
+        names.append(f"group={_group_label(g)}-{chain}")
+    start = max((i + 1 for i, name in enumerate(names) if name in done), default=0)
+    current = spark.read.parquet(done[names[start - 1]]) if start else history
+    for g, name in zip(groups[start:], names[start:]):
+        batch = rows.where(F.col(group_col).eqNullSafe(F.lit(g))).select(*cols)
+        path = new_attempt(folder, name)
+        upsert(current.select(*cols), batch, key).write.parquet(path)
+        current = spark.read.parquet(path)
+    return current.select(*cols)

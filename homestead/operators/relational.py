@@ -1,8 +1,8 @@
 """Relational building blocks of the housing flow.
 
 The enrichment join, the upsert by id and their parts. Each function returns
-a lazy DataFrame; the only eager step is :func:`broadcast_if_small`, which
-counts a dimension once to decide whether it may be broadcast.
+a lazy DataFrame. Whether a small side is broadcast is left to Spark, which
+knows its size when the join runs.
 """
 
 from __future__ import annotations
@@ -12,17 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homestead.schemas import BROADCAST_ROW_LIMIT
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Larger inputs are left to a shuffled join, where adaptive execution can
-    still switch to a broadcast at run time or split a skewed key.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
     """Remove columns by name; naming an absent column is harmless."""
@@ -50,57 +39,39 @@ def enrich_join(facts: DataFrame, dim: DataFrame, on: str = "loc", how: str = "i
 
 def houses_in_known_locations(
     houses: DataFrame, locations: DataFrame, on: str = "loc",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Inner-join houses to locations, keeping the house columns and then the location's."""
     loc_cols = [c for c in locations.columns if c != on]
-    dim = broadcast_if_small(locations.select(on, *loc_cols), max_broadcast_rows)
+    dim = locations.select(on, *loc_cols)
     joined = houses.join(dim, on=on, how="inner")
     return joined.select(*houses.columns, *loc_cols)
 
 
 def dimension_lookup(
     facts: DataFrame, dim: DataFrame, on: str, columns: Sequence[str],
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Attach dimension columns to every fact row; a missing key gives nulls.
 
     A key listed k times in the dimension yields k rows.
     """
-    small = broadcast_if_small(dim.select(on, *columns), max_broadcast_rows)
-    return facts.join(small, on=on, how="left").select(*facts.columns, *columns)
+    return facts.join(dim.select(on, *columns), on=on, how="left").select(*facts.columns, *columns)
 
 
 def filter_known_keys(
     facts: DataFrame, dim: DataFrame, on: str = "loc",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Keep fact rows whose key the dimension lists, once per listing.
 
     Only the dimension's key column takes part, so the join filters and
     multiplies but adds no columns.
     """
-    keys = broadcast_if_small(dim.select(on), max_broadcast_rows)
+    keys = dim.select(on)
     return facts.join(keys, on=on, how="inner").select(*facts.columns)
 
 
 def matched_history(history: DataFrame, incoming: DataFrame, on: str = "id") -> DataFrame:
-    """History rows whose key occurs in the batch, once per matching batch row.
-
-    The batch keys are counted first (map-side combined), so only one row per
-    key is shuffled however often the batch repeats it; each matching history
-    row is then repeated by that count.
-    """
-    counts = (
-        incoming.where(F.col(on).isNotNull())
-        .groupBy(on)
-        .agg(F.count(F.lit(1)).alias("__n"))
-    )
-    joined = history.join(counts, on=on, how="inner")
-    return (
-        joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n"))))
-        .select(*history.columns)
-    )
+    """History rows whose key occurs in the batch, once per matching batch row."""
+    return history.join(incoming.select(on), on=on, how="inner").select(*history.columns)
 
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:

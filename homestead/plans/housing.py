@@ -162,11 +162,15 @@ def input_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def apply_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each weekly listing batch into the history in turn, snapshotting after each."""
+def apply_batches_in_order(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Merge each weekly listing batch into the history in turn, snapshotting after each.
+
+    Given the ``state`` folder of an earlier run, only batches that are new or
+    changed since then are merged; without one, a new folder is used.
+    """
     history = table(spark, folder, "base_houses").select(*HOUSE_COLUMNS)
     listings = table(spark, folder, "house_listings").select(*HOUSE_COLUMNS, "batch_no")
-    state = output_folder(spark, "batches")
+    state = state or output_folder(spark, "batches")
     return apply_groups_in_order(spark, history, listings, "batch_no", state, "id")
 
 

@@ -45,11 +45,8 @@ def price_formula_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_location_houses(spark: SparkSession, folder: str) -> DataFrame:
     """Listings the enrichment drops: null location or one absent from the dimension."""
     listings = table(spark, folder, "house_listings")
-    keys = rel.broadcast_if_small(table(spark, folder, "locations").select("loc"))
-    known = listings.where(F.col("loc").isNotNull()).join(keys, on="loc", how="left_anti")
-    return known.select(*LISTING_COLUMNS).unionByName(
-        listings.where(F.col("loc").isNull()).select(*LISTING_COLUMNS)
-    )
+    known = table(spark, folder, "locations").select("loc")
+    return listings.join(known, on="loc", how="left_anti").select(*LISTING_COLUMNS)
 
 
 def duplicate_location_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,9 +31,6 @@ SALARY_DOMAIN = (20, 90, 10)
 DEFAULT_LOCATIONS = 10_000
 DEFAULT_SEED = 10
 
-# Default row count above which a dimension is not broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def long_schema(names) -> T.StructType:
     """A schema of nullable BIGINT columns with the given names."""
