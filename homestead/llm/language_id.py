@@ -104,7 +104,8 @@ def fit_model(texts: list[str], labels: list[str], epochs: int = 20, rate: float
 
         model.temperature = min(np.geomspace(0.25, 8, 41), key=loss)
         known = model.probabilities(x[:held]).max(1)
-        model.least = float(min(np.quantile(known, FALSE_REJECTION), 0.5))
+        # Close to even odds among all languages: a short text in a known one scores above that.
+        model.least = float(min(np.quantile(known, FALSE_REJECTION), 0.5, 1.2 / len(languages)))
     return model
 
 
