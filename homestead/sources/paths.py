@@ -9,10 +9,12 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARS = re.compile(r"[*?\[{]")
+_EMPTY_AUTHORITY = re.compile(r"^([A-Za-z][\w+.-]*):///")
 
 
 class OverlappingOutputError(ValueError):
@@ -57,52 +59,55 @@ def paths_overlap(a: str, b: str) -> bool:
     return a == b or a.startswith(b + "/") or b.startswith(a + "/")
 
 
+def _read_folders(df: DataFrame) -> set[str]:
+    """Folders of the files that ``df`` reads, in the form that :func:`qualify` gives, fetched in one call."""
+    files = df.sparkSession.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join("\n", df._jdf.inputFiles())
+    folders = {name.rpartition("/")[0] for name in files.split("\n") if name}
+    return {_EMPTY_AUTHORITY.sub(r"\1:/", unquote(f)) for f in folders}
+
+
 def check_output_path(
     spark: SparkSession, output: str, inputs: Iterable[str] = (), df: DataFrame | None = None
 ) -> None:
-    """Refuse an output that overlaps any input, before anything is written or deleted.
+    """Refuse an output that overlaps any input, before anything is written or moved.
 
     ``inputs`` are the paths (or globs) the job reads; they are the primary
-    check. The files behind ``df`` are a second line of defence only, as a
-    cached DataFrame reports none.
+    check. The folders of the files behind ``df`` are a second line of defence
+    only, as a cached DataFrame reports none.
     """
     out_q = qualify(spark, output)
     for path in inputs:
         if paths_overlap(out_q, qualify(spark, path)):
             raise OverlappingOutputError(f"output {output!r} overlaps input {path!r}")
-    if df is not None:
-        for path in df.inputFiles():
-            if paths_overlap(out_q, qualify(spark, path)):
-                raise OverlappingOutputError(f"output {output!r} overlaps input file {path!r}")
+    for path in _read_folders(df) if df is not None else ():
+        if paths_overlap(out_q, path):
+            raise OverlappingOutputError(f"output {output!r} overlaps input folder {path!r}")
 
 
-def staged_replace(spark: SparkSession, output: str, write) -> None:
+def staged_replace(spark: SparkSession, output: str, write) -> str | None:
     """Write with ``write(path)`` into a new staging folder, then swap it into ``output``.
 
     The earlier content of ``output`` stays in place until the write has
-    succeeded; a failed write leaves it untouched. The swap moves the earlier
-    content into the staging folder this call created and removes that folder
-    with it, so nothing but the caller's output folder is replaced.
+    succeeded, and comes back if the swap fails. It is never deleted: it moves
+    to a hidden folder beside ``output``, whose path is returned, for the
+    caller to keep or remove. Returns None if there was no earlier content.
     """
     out = output.rstrip("/")
     parent, _, name = out.rpartition("/")
-    stage_root = f"{parent}/.{name}.staging-{uuid.uuid4().hex[:12]}"
-    new_path = f"{stage_root}/new"
-    write(new_path)
+    run = uuid.uuid4().hex[:12]
+    staging, replaced = f"{parent}/.{name}.staging-{run}", f"{parent}/.{name}.replaced-{run}"
+    write(staging)
     fs = filesystem(spark, out)
-    jvm_out = _jvm_path(spark, out)
-    jvm_root = _jvm_path(spark, stage_root)
-    if fs.exists(jvm_out):
-        if not fs.rename(jvm_out, _jvm_path(spark, f"{stage_root}/previous")):
-            raise OSError(f"could not move earlier content of {output!r} aside")
-    if not fs.rename(_jvm_path(spark, new_path), jvm_out):
-        raise OSError(f"could not move new content into {output!r}")
-    fs.delete(jvm_root, True)
-
-
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the data files directly under a folder (hidden and marker files skipped)."""
-    fs = filesystem(spark, folder)
-    statuses = fs.listStatus(_jvm_path(spark, folder))
-    names = [s.getPath().getName() for s in statuses if s.isFile()]
-    return sorted(n for n in names if not n.startswith((".", "_")))
+    jvm_out, jvm_replaced = _jvm_path(spark, out), _jvm_path(spark, replaced)
+    earlier = fs.exists(jvm_out)
+    if earlier and not fs.rename(jvm_out, jvm_replaced):
+        raise OSError(f"could not move earlier content of {output!r} aside; new content is in {staging!r}")
+    swapped = False
+    try:
+        swapped = fs.rename(_jvm_path(spark, staging), jvm_out)
+    finally:
+        if not swapped and earlier and not fs.rename(jvm_replaced, jvm_out):
+            raise OSError(f"could not replace {output!r}; its earlier content is in {replaced!r}")
+    if not swapped:
+        raise OSError(f"could not move new content into {output!r}; it is in {staging!r}")
+    return replaced if earlier else None
