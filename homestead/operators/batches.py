@@ -14,7 +14,7 @@ import hashlib
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestead.operators.relational import upsert
@@ -55,6 +55,27 @@ def replay_groups(
     return collapsed.unionByName(kept_whole)
 
 
+def version_history(history: DataFrame, rows: DataFrame, group_col: str, key: str = "id") -> DataFrame:
+    """Every version of each row, with the groups between which it was valid.
+
+    A version is a distinct row of ``history`` (``from_batch`` null) or of one
+    group of ``rows``. ``to_batch`` is the next later group in which the key
+    occurs again, null if there is none. The versions with ``from_batch`` null or
+    at most b and ``to_batch`` null or above b are the distinct rows of the state
+    after merging group b. Null keys are never replaced.
+    """
+    cols = history.columns
+    first = history.select(*cols, F.lit(None).cast("long").alias("from_batch")).distinct()
+    later = rows.select(*cols, F.col(group_col).cast("long").alias("from_batch")).distinct()
+    versions = first.unionByName(later)
+    newest_first = Window.partitionBy(key).orderBy(F.col("from_batch").desc_nulls_last())
+    groups = versions.where(F.col(key).isNotNull()).select(key, "from_batch").distinct()
+    following = groups.withColumn("to_batch", F.lag("from_batch").over(newest_first)).where("to_batch is not null")
+    following = following.select(F.col(key).alias(_G), F.col("from_batch").alias(_LAST), "to_batch")
+    same = (F.col(key) == F.col(_G)) & F.col("from_batch").eqNullSafe(F.col(_LAST))
+    return versions.join(following, same, "left").select(*cols, "from_batch", "to_batch")
+
+
 def _group_label(value) -> str:
     text = str(value)
     return text.zfill(12) if text.isdigit() else re.sub("[^0-9A-Za-z.]", "_", text)

@@ -109,6 +109,24 @@ def upsert(history: DataFrame, incoming: DataFrame, key: str = "id") -> DataFram
     return keyed.unionByName(unkeyed).unionByName(batch)
 
 
+def repeated_merge_changes(history: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:
+    """Rows whose number of copies changes when the same batch is merged a second time.
+
+    Returns the columns of ``history`` with ``copies_once`` and ``copies_twice``.
+    A row with a key is replaced by itself, so only rows without one can change,
+    and only those are merged here. No rows means that a merge can be repeated.
+    """
+    cols = history.columns
+    batch = incoming.select(*cols).where(F.col(key).isNull())
+    once = upsert(history.where(F.col(key).isNull()), batch, key)
+    twice = upsert(once, batch, key)
+    counted = once.select(*cols, F.lit(1).alias("once"), F.lit(0).alias("twice")).unionByName(
+        twice.select(*cols, F.lit(0).alias("once"), F.lit(1).alias("twice"))
+    )
+    copies = counted.groupBy(*cols).agg(F.sum("once").alias("copies_once"), F.sum("twice").alias("copies_twice"))
+    return copies.where("copies_once <> copies_twice")
+
+
 def record_count(df: DataFrame, name: str = "n") -> DataFrame:
     """One row holding the table's row count."""
     return df.agg(F.count(F.lit(1)).alias(name))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from homestead.functions.globs import glob_match
 from homestead.operators import relational as rel
-from homestead.operators.batches import apply_groups_in_order
+from homestead.operators.batches import apply_groups_in_order, version_history
 from homestead.plans.common import output_folder, table, table_paths
 from homestead.schemas import HOUSE_COLUMNS, HOUSE_SCHEMA, long_schema
 from homestead.sources.csv_io import csv_overwrite, csv_scan
@@ -174,6 +174,12 @@ def apply_batches_in_order(spark: SparkSession, folder: str, state: str | None =
     return apply_groups_in_order(spark, history, listings, "batch_no", state, "id")
 
 
+def house_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each house and the weekly batches between which it was valid."""
+    history = table(spark, folder, "base_houses").select(*HOUSE_COLUMNS)
+    return version_history(history, table(spark, folder, "house_listings"), "batch_no", "id")
+
+
 def enrich_pipeline(
     spark: SparkSession, houses_glob: str, locations_path: str, out: str, shard_glob: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from homestead.plans import quality
+from homestead.plans import csv_drops, quality
 
 RIGHT = 50_000 + 5_000 * 2 + 5_000 * 3 + 1_000 + 500 + 10_000 * 89
 LISTINGS = [
@@ -46,3 +46,51 @@ def test_late_rows_are_before_their_week(spark, folder):
 def test_price_mismatches_include_missing_prices_but_no_unknown_locations(spark, folder):
     found = quality.price_formula_mismatches(spark, folder)
     assert rows(found, "id", "price", "expected_price") == [(1, None, RIGHT), (2, RIGHT + 1, RIGHT)]
+
+
+def test_validation_names_the_first_failed_check(spark, scratch):
+    listings = [
+        # file_row, loc, price, size, rooms, bathrooms, year
+        (0, 1, 5, 50, 1, 1, 0),
+        (0, 1, 5, 50, 1, 1, 0),
+        (1, None, None, 0, 0, 0, -1),
+        (2, 1, None, 0, 0, 0, -1),
+        (3, 1, 5, 55, 0, 0, -1),
+        (4, 1, 5, 1000, 1, 1, 0),
+        (5, 1, 5, 990, 12, 0, 0),
+        (6, 1, 5, 990, 11, 0, 100),
+        (7, 1, 5, 990, 11, 11, 100),
+        (8, 1, 5, None, 11, 11, 99),
+    ]
+    kinds = "file_row long, loc long, price long, size long, rooms long, bathrooms long, year long"
+    df = spark.createDataFrame(listings, kinds).selectExpr("'a' source_file", "file_row id", "*")
+    df.write.parquet(f"{scratch}/house_listings.parquet")
+    found = quality.validate_listings(spark, scratch)
+    reasons = [None, None, "loc_null", "price_null", "size", "size", "rooms", "bathrooms", "year", "size"]
+    expected = [(row[0], reason is None, reason) for row, reason in zip(listings, reasons)]
+    assert rows(found, "file_row", "valid", "reason") == sorted(expected, key=repr)
+
+
+def test_header_check_ignores_case_spaces_and_byte_order_marks(spark, scratch):
+    right = "index,id,size,loc,rooms,bathrooms,year,price"
+    files = {
+        "right": [right, "1", "2"],
+        "marked": ["\ufeff" + right.upper() + "\r"],
+        "spaced": [right.replace(",", " , ")],
+        "moved": ["id,index,size,loc,rooms,bathrooms,year,price", "1"],
+        "short": ["index,id"],
+        "twice": [right + ",id"],
+    }
+    lines = [(file, i + 1, line) for file, content in files.items() for i, line in enumerate(content)]
+    lines.append(("headless", 2, "1,2"))
+    spark.createDataFrame(lines, "file string, line_no long, line string").write.parquet(f"{scratch}/listing_csv_lines.parquet")
+    found = csv_drops.csv_header_check(spark, scratch)
+    assert rows(found, "file", "same_names", "same_order", "data_lines") == [
+        ("headless", False, False, 1),
+        ("marked", True, True, 0),
+        ("moved", True, False, 1),
+        ("right", True, True, 2),
+        ("short", False, False, 0),
+        ("spaced", True, True, 0),
+        ("twice", False, False, 0),
+    ]
