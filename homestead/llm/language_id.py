@@ -5,14 +5,18 @@ one to three code points of the lower-cased text, hashed into a fixed number of
 rows. A linear softmax over the average gives the language. Both layers are
 trained by stochastic gradient descent in numpy on a bounded sample of labelled
 rows; tasks then score every whole text. A part of the sample that the training
-doesn't see sets the temperature of the scores and the score below which a text
-is rejected as no known language.
+doesn't see sets the temperature of the scores.
+
+The scores only compare the known languages with each other, so they can't tell
+that a text is in none of them. That is told by the share of its pairs and
+triples of code points that the sample has: nearly all in a known language, even
+in a short text, and far fewer in another one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,27 +28,63 @@ from homestead.shipping import ship_package
 #: Labelled rows that a model is fitted on, at most; languages share them about equally.
 TRAINING_ROWS = 2000
 ROWS, WIDTH = 4096, 16
-#: Share of known texts of the calibration part that may score below the rejection limit.
+#: Hashed pairs and triples of code points that are told apart, as a power of two.
+SEEN_BITS = 20
+#: Share of the sample's texts that may be less familiar than the rejection limit.
 FALSE_REJECTION = 0.001
 UNDETERMINED = "und"
 #: Code points worked on at once; longer texts are counted in parts.
 _PART = 1 << 20
 
 
-def subword_counts(text: str) -> np.ndarray:
-    """How many subwords of the text fall into each hashed row."""
+def subword_hashes(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of the text's runs of one, two and three code points, part by part."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    counts = np.zeros(ROWS, np.int64)
     for first in range(0, len(points), _PART):
         part = points[first : first + _PART + 2]
         one = part * np.uint32(0x9E3779B1)
         two = (one[:-1] ^ (part[1:] + np.uint32(0x7F4A7C15))) * np.uint32(0x85EBCA6B)
         three = (two[:-1] ^ (part[2:] + np.uint32(0x165667B1))) * np.uint32(0xC2B2AE35)
-        for hashed in (one[:_PART], two[:_PART], three[:_PART]):
+        yield one[:_PART], two[:_PART], three[:_PART]
+
+
+def subword_counts(text: str) -> np.ndarray:
+    """How many subwords of the text fall into each hashed row."""
+    counts = np.zeros(ROWS, np.int64)
+    for part in subword_hashes(text):
+        for hashed in part:
             counts += np.bincount(hashed >> np.uint32(20), minlength=ROWS)
     return counts
 
 
+def familiar_share(text: str, seen: np.ndarray) -> float:
+    """Share of the text's pairs and triples of code points that are marked in ``seen``."""
+    found = total = 0
+    for _, *longer in subword_hashes(text):
+        for hashed in longer:
+            found += int(np.count_nonzero(seen[hashed >> np.uint32(32 - SEEN_BITS)]))
+            total += len(hashed)
+    return found / max(1, total)
+
+
+def familiar_subwords(texts: Iterable[str]) -> tuple[np.ndarray, float]:
+    """Marks of the pairs and triples that the texts have, and the share of them that a text in a known language has at least.
+
+    Each text is held against all others, so that what only itself has doesn't count.
+    """
+    texts = sorted(set(texts))
+    having = np.zeros(1 << SEEN_BITS, np.int32)
+    for text in texts:
+        own = np.zeros(1 << SEEN_BITS, bool)
+        for _, *longer in subword_hashes(text):
+            for hashed in longer:
+                own[hashed >> np.uint32(32 - SEEN_BITS)] = True
+        having += own
+    elsewhere = having > 1
+    shares = [familiar_share(text, elsewhere) for text in texts]
+    return having > 0, float(np.quantile(shares, FALSE_REJECTION))
+
+
 def _averaged(texts: list[str]) -> np.ndarray:
     counts = np.array([subword_counts(t) for t in texts], np.float32).reshape(-1, ROWS)
     return counts / np.maximum(counts.sum(1, keepdims=True), 1)
@@ -57,17 +97,22 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Scores of each hashed row for each language, with temperature and rejection limit."""
+    """Scores of each hashed row for each language with their temperature, and familiar subwords with the rejection limit."""
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
+    seen: np.ndarray = field(default_factory=lambda: np.zeros(1 << SEEN_BITS, bool))
     least: float = 0.0
 
     def probabilities(self, averaged: np.ndarray) -> np.ndarray:
         return _softmax((averaged @ self.scores + self.bias) / self.temperature)
 
+    def accepts(self, text: str) -> bool:
+        """Whether the text is as familiar as texts in the known languages are."""
+        return familiar_share(text, self.seen) >= self.least
+
 
 def fit_model(texts: list[str], labels: list[str], epochs: int = 20, rate: float = 1.0, seed: int = 0) -> LanguageModel:
     """Train on four fifths of the rows and calibrate on the rest."""
@@ -95,6 +140,7 @@ def fit_model(texts: list[str], labels: list[str], epochs: int = 20, rate: float
             bias -= step * wrong.sum(0)
             embeddings -= step * scale * (x[rows].T @ back)
     model = LanguageModel(languages, embeddings @ layer, bias)
+    model.seen, model.least = familiar_subwords(texts)
     if held:
         rows, true = np.arange(held), y[:held]
 
@@ -103,9 +149,6 @@ def fit_model(texts: list[str], labels: list[str], epochs: int = 20, rate: float
             return -np.log(np.maximum(model.probabilities(x[:held])[rows, true], 1e-9)).mean()
 
         model.temperature = min(np.geomspace(0.25, 8, 41), key=loss)
-        known = model.probabilities(x[:held]).max(1)
-        # Close to even odds among all languages: a short text in a known one scores above that.
-        model.least = float(min(np.quantile(known, FALSE_REJECTION), 0.5, 1.2 / len(languages)))
     return model
 
 
@@ -138,7 +181,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc`` (the whole row as a struct) with lang_pred, score and accepted.
 
     Text that is null or has no letter is ``und`` with score 0 and is rejected;
-    so is text whose score is below the model's limit, which keeps its language.
+    so is text that is less familiar than the model's limit, which keeps the
+    language that scored best.
     """
     ship_package(docs.sparkSession)
 
@@ -147,14 +191,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for first in range(0, max(1, batch.num_rows), 256):
                 part = batch.slice(first, 256)
                 known = part.column(1).to_pylist()
-                odds = model.probabilities(_averaged([t or "" for t in part.column(2).to_pylist()]))
+                texts = part.column(2).to_pylist()
+                odds = model.probabilities(_averaged([t or "" for t in texts]))
                 best, score = odds.argmax(1) if len(odds) else [], odds.max(1) if len(odds) else []
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         pa.array([model.languages[i] if k else UNDETERMINED for i, k in zip(best, known)], pa.string()),
                         pa.array([float(s) if k else 0.0 for s, k in zip(score, known)], pa.float64()),
-                        pa.array([bool(k and s >= model.least) for s, k in zip(score, known)], pa.bool_()),
+                        pa.array([bool(k and model.accepts(t)) for t, k in zip(texts, known)], pa.bool_()),
                     ],
                     ["doc", "lang_pred", "score", "accepted"],
                 )

@@ -115,6 +115,27 @@ def test_languages_on_held_out_rows(spark, sf001):
     assert np.mean([r.accepted for r in found]) > 0.98
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark, sf001):
+    """Made-up sentences and code, among short texts in the learned languages."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    unknown = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "人人生而自由,在尊严和权利上一律平等。",
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στα δικαιώματα.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar.",
+        "q83Vx0kZpW7bYt2Jf9LmQd4RhUc6NsXgE1oKvTzAi5BwHyPjM3Cr",
+        "да",
+    ]
+    for languages in (["en"], ["en", "fr"], ["en", "fr", "de", "es"]):
+        known = docs.where(docs.lang.isin(languages))
+        model = language_id.train_language_model(known.where("doc_id % 4 <> 2"))
+        short = [" ".join(r.text.split()[:4]) for r in known.where("doc_id % 4 = 2").collect()]
+        made = spark.createDataFrame(list(enumerate(unknown + short)), "doc_id long, text string")
+        found = {r.doc.doc_id: r.accepted for r in language_id.identify_languages(made, model).collect()}
+        assert not any(found[i] for i in range(len(unknown)))
+        assert np.mean([found[i] for i in range(len(unknown), len(found))]) > 0.9
+
+
 def test_languages_of_odd_rows(documents, rows):
     model = language_id.train_language_model(documents)
     found = {r.doc.doc_id: r for r in language_id.identify_languages(documents, model).collect()}
