@@ -25,8 +25,9 @@ from homestead.shipping import ship_package
 
 #: Words in a shingle and in the shortest passage; similarity in per cent.
 WIDTH, LEAST_WORDS, PERCENT = 5, 50, 80
-#: Min-hash functions; passages must agree under two of them.
-FUNCTIONS = 3
+#: Min-hash functions; passages must agree under two of them. With six, passages
+#: of the required similarity hardly ever fail to.
+FUNCTIONS = 6
 #: Places beside an anchor that tell apart, round by round, what one key has
 #: brought together. A long enough passage has one of each two such places.
 ASIDE = (23, 11, 17)
@@ -62,23 +63,28 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     return np.array(first), np.array(last), (places & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def passage_keys(shingles: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all passages of ``least`` shingles, and the anchor of each: a place in every such passage.
-
-    There is a key for each pair of functions whose windows overlap.
-    """
-    keys, anchors = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+def least_places(shingles: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the least shingle of a passage of ``least`` shingles changes under any function, and its place under each from there on."""
     runs = []
     for turn in range(FUNCTIONS):
         first, _, place = compact_windows(mixed(shingles + np.uint64(turn + 1)), least)
         runs.append((np.maximum(first, place - least + 1), place))
-    if len(shingles) >= least:
-        for turn, ((a, x), (b, y)) in enumerate(combinations(runs, 2)):
-            start = np.union1d(a, b)
-            own, other = (v[np.searchsorted(s, start, "right") - 1] for s, v in ((a, x), (b, y)))
-            keys.append(mixed(mixed(shingles[own] + np.uint64(turn)) + shingles[other]))
-            anchors.append(own)
-    return np.concatenate(keys), np.concatenate(anchors)
+    starts = np.unique(np.concatenate([first for first, _ in runs]))
+    return starts, np.array([place[np.searchsorted(first, starts, "right") - 1] for first, place in runs], np.int64)
+
+
+def passage_keys(shingles: np.ndarray, places: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all passages with the given least places, and the anchor of each: a place in every such passage.
+
+    There is a key for each pair of functions whose windows overlap, if both
+    least shingles are ``shared``, which has a mark for each shingle.
+    """
+    one, two = np.array(list(combinations(range(len(places)), 2))).T
+    own, other = places[one], places[two]
+    new = shared[own] & shared[other]
+    new[:, 1:] &= (own[:, 1:] != own[:, :-1]) | (other[:, 1:] != other[:, :-1])
+    turn, own, other = np.nonzero(new)[0], own[new], other[new]
+    return mixed(mixed(shingles[own] + turn.astype(np.uint64)) + shingles[other]), own
 
 
 def common_passage(a: np.ndarray, b: np.ndarray, at: int, start: int, least: int, percent: int) -> tuple[int, int] | None:
@@ -111,17 +117,42 @@ def common_passage(a: np.ndarray, b: np.ndarray, at: int, start: int, least: int
     return int(start - before + (unlike[-1] + 1 if len(unlike) else 0)), int(last)
 
 
-def _keyed(docs: DataFrame, least: int) -> DataFrame:
+def _with_shared(docs: DataFrame, least: int) -> DataFrame:
+    """Documents of distinct ids with ``shared``: those of their least shingles that are least in another document too.
+
+    Passages can only meet on such shingles, and most texts have few of them.
+    """
+
+    def least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                part, found = batch.slice(begin, 500), []
+                for text in part.column(1):
+                    shingles = shingle_hashes(word_hashes(text.as_py() or b""), WIDTH)
+                    found.append(np.unique(shingles[least_places(shingles, least)[1]]) if len(shingles) >= least else shingles[:0])
+                ids = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids, pa.int64())], ["shingle", "id"])
+
+    found = staged(docs.mapInArrow(least_shingles, "shingle long, id long"), "least-shingles")
+    several = found.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("shingle")
+    shared = found.join(several, "shingle").groupBy("id").agg(F.collect_set("shingle").alias("shared"))
+    return docs.join(shared.where("size(shared) > 1"), "id").dropDuplicates(["id"])
+
+
+def _keyed(texts: DataFrame, least: int) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                found = [passage_keys(shingle_hashes(word_hashes(t.as_py() or b""), WIDTH), least) for t in part.column(1)]
+                part, found = batch.slice(begin, 500), []
+                for text, shared in zip(part.column(1), part.column(2)):
+                    shingles = shingle_hashes(word_hashes(text.as_py() or b""), WIDTH)
+                    marks = np.isin(shingles, shared.values.to_numpy().view(np.uint64))
+                    found.append(passage_keys(shingles, least_places(shingles, least)[1], marks))
                 ids = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(k) for k, _ in found])
                 columns = [np.concatenate([f[i] for f in found]) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0].view(np.int64)), pa.array(ids, pa.int64()), pa.array(columns[1], pa.int32())], ["key", "id", "place"])
 
-    return docs.mapInArrow(keys, "key long, id long, place int")
+    return texts.select("id", "text", "shared").mapInArrow(keys, "key long, id long, place int")
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, least: int, percent: int, aside: int) -> DataFrame:
@@ -196,16 +227,14 @@ def find_repeated_passages(docs: DataFrame, words: int = LEAST_WORDS, percent: i
     least = words - WIDTH + 1
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
     first = F.min(F.struct("id", "place")).over(Window.partitionBy("key"))
-    keyed, texts, found = _keyed(docs, least), None, []
+    texts = staged(_with_shared(docs, least), "passage-texts")
+    keyed, found = _keyed(texts, least), []
     for aside in (*ASIDE, 0):
         pairs = keyed.withColumn("first", first).where("id <> first.id")
         pairs = staged(pairs.select("key", F.col("first.id").alias("leader"), F.col("first.place").alias("at"), "id", "place"), "passage-pairs")
-        if texts is None:
-            ids = pairs.select("id").union(pairs.select("leader")).distinct()
-            texts = staged(docs.join(ids, "id").dropDuplicates(["id"]), "passage-texts")
-        elif pairs.isEmpty():
+        if found and pairs.isEmpty():
             break
-        compared = staged(_compared(pairs, texts, least, percent, aside), "compared-passages")
+        compared = staged(_compared(pairs, texts.select("id", "text"), least, percent, aside), "compared-passages")
         found.append(compared.where("key is null"))
         keyed = compared.where("key is not null").select("key", "id", F.col("start").cast("int").alias("place"))
     alike = reduce(DataFrame.union, found).withColumns({"like_start": F.expr("start + shift"), "like_end": F.expr("end + shift")})

@@ -55,6 +55,17 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
         assert sum(a == b for a, b in zip(own, like)) >= 0.9 * len(own)
 
 
+def test_short_passages_with_a_changed_word_are_found(spark):
+    draw = random.Random(11)
+    texts = []
+    for _ in range(1000):
+        words = [f"w{draw.randrange(10**8)}" for _ in range(50)]
+        texts += [" ".join(words), " ".join(words[:25] + ["changed"] + words[26:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in find_repeated_passages(docs).collect()}
+    assert len(found) >= 0.995 * len(texts)
+
+
 def test_odd_rows(documents, no_documents):
     found = {r.doc_id for r in find_repeated_passages(documents).collect()}
     assert {1, 2, 3, 14, 15} <= found and not found & {4, 5, 6, 7, 8, 12, None}
