@@ -87,6 +87,15 @@ def passage_keys(shingles: np.ndarray, places: np.ndarray, shared: np.ndarray) -
     return mixed(mixed(shingles[own] + turn.astype(np.uint64)) + shingles[other]), own
 
 
+def passage_hashes(shingles: np.ndarray, least: int) -> np.ndarray:
+    """A hash of the ``least`` shingles from each place on."""
+    found, width = shingles, 1
+    while 2 * width <= least:
+        found, width = mixed(mixed(found[:-width]) + found[width:]), 2 * width
+    gap = least - width
+    return mixed(mixed(found[:-gap]) + found[gap:]) if gap else found
+
+
 def common_passage(a: np.ndarray, b: np.ndarray, at: int, start: int, least: int, percent: int) -> tuple[int, int] | None:
     """The passage of ``b`` around its anchor ``start`` that is like ``a`` around ``at``, as first and last shingle.
 
@@ -159,11 +168,11 @@ def _compared(pairs: DataFrame, docs: DataFrame, least: int, percent: int, aside
     """Compare candidate passages of (leader, id, at, place).
 
     Returns each passage that is alike, without a key, and new keys for the
-    anchors of the others, made of the old key and one shingle beside it.
+    anchors of the others, made of the old key (``was``) and one shingle beside it.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "leader", "key", "start", "end", "shift"]
+        names = ["id", "leader", "key", "start", "end", "shift", "was"]
         block, own = None, None
         for batch in batches:
             out = []
@@ -174,19 +183,25 @@ def _compared(pairs: DataFrame, docs: DataFrame, least: int, percent: int, aside
                     continue
                 if (leader, part) != block:
                     continue
-                shift, last = None, -1
+                shift, last, unlike = None, -1, []
                 for span in sorted(spans, key=lambda s: (s["shift"], s["place"])):
                     place = span["place"]
                     if span["shift"] == shift and place <= last:
                         continue  # in the passage just found
+                    if unlike and unlike[-1][1:] == (place, span["shift"]):
+                        unlike.append((span["key"], place, span["shift"]))
+                        continue  # just compared, for another key
                     if found := common_passage(own, shingles, place + span["shift"], place, least, percent):
                         shift, last = span["shift"], found[1]
-                        out.append((doc_id, leader, None, found[0], last + WIDTH, shift))
+                        out.append((doc_id, leader, None, found[0], last + WIDTH, shift, None))
                         continue
-                    for side in (place - aside, place + aside):
-                        if 0 <= side < len(shingles):
-                            key = mixed(shingles[side : side + 1] + np.array([span["key"]]).view(np.uint64) + np.uint64(side > place))
-                            out.append((doc_id, leader, int(key.view(np.int64)[0]), place, None, None))
+                    unlike.append((span["key"], place, span["shift"]))
+                was, places, _ = np.array(unlike, np.int64).reshape(-1, 3).T
+                for step in (-aside, aside):
+                    inside = (places + step >= 0) & (places + step < len(shingles))
+                    old, at = was[inside], places[inside]
+                    keys = mixed(shingles[at + step] + old.view(np.uint64) + np.uint64(step > 0)).view(np.int64)
+                    out += [(doc_id, leader, key, place, None, None, own_key) for key, place, own_key in zip(keys.tolist(), at.tolist(), old.tolist())]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(len(names))], names)
 
     step = F.struct((F.col("at") - F.col("place")).alias("shift"), "place", "key")
@@ -206,10 +221,44 @@ def _compared(pairs: DataFrame, docs: DataFrame, least: int, percent: int, aside
         .select("leader", "part", "query", "id", "spans", "text")
         .repartition("leader", "part")
         .sortWithinPartitions("leader", "part", "query")
-        .mapInArrow(compare, "id long, leader long, key long, start long, end long, shift long")
+        .mapInArrow(compare, "id long, leader long, key long, start long, end long, shift long, was long")
     )
 
 
+def _exact_passages(places: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """Passages around the given places (id, place) that are word by word in another document's, too.
+
+    They are grouped by all their words, so no passage depends on what others have in common.
+    """
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                part, found = batch.slice(begin, 500), []
+                for text, around in zip(part.column(1), part.column(2)):
+                    shingles, around = shingle_hashes(word_hashes(text.as_py()), WIDTH), around.values.to_numpy()
+                    n = max(0, len(shingles) - least + 1)
+                    edges = np.zeros(n + 1, np.int64)
+                    np.add.at(edges, np.clip(around - least + 1, 0, n), 1)
+                    np.add.at(edges, np.clip(around + 1, 0, n), -1)
+                    starts = np.flatnonzero(np.cumsum(edges)[:n])
+                    found.append((passage_hashes(shingles, least)[starts] if n else shingles[:0], starts))
+                ids = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(f) for f, _ in found])
+                hashes, starts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids, pa.int64()), pa.array(starts, pa.int64())], ["passage", "id", "start"])
+
+    around = places.groupBy("id").agg(F.collect_set(F.col("place").cast("long")).alias("around"))
+    marked = texts.join(around, "id").select("id", "text", "around")
+    placed = staged(marked.mapInArrow(passages, "passage long, id long, start long"), "exact-passages")
+    own = F.struct("id", "start")
+    several = placed.groupBy("passage").agg(F.min(own).alias("first"), F.max(own).alias("last")).where("first.id < last.id")
+    like = F.when(F.col("id") == F.col("first.id"), F.col("last")).otherwise(F.col("first"))
+    alike = placed.join(several, "passage").select("id", "start", like["id"].alias("leader"), (like["start"] - F.col("start")).alias("shift"))
+    run = F.col("start") - F.row_number().over(Window.partitionBy("id", "leader", "shift").orderBy("start"))
+    joined = alike.withColumn("run", run).groupBy("id", "leader", "shift", "run")
+    return joined.agg(F.min("start").alias("start"), (F.max("start") + least + WIDTH - 1).alias("end"))
+
+
 def find_repeated_passages(docs: DataFrame, words: int = LEAST_WORDS, percent: int = PERCENT) -> DataFrame:
     """Passages of at least ``words`` words that another document has as well.
 
@@ -221,21 +270,31 @@ def find_repeated_passages(docs: DataFrame, words: int = LEAST_WORDS, percent: i
 
     Documents that meet on a key are compared with the first of them. Those
     unlike it are grouped anew by what stands beside the key's place, so that a
-    shorter passage which many documents share doesn't hide a longer one.
+    shorter passage which many documents share doesn't hide a longer one. Where
+    some are unlike the first, exact passages are also looked up by all their words.
     """
     ship_package(docs.sparkSession)
     least = words - WIDTH + 1
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
-    first = F.min(F.struct("id", "place")).over(Window.partitionBy("key"))
+    one, same_key = F.struct("id", "place"), Window.partitionBy("key")
+    # The first document's other places are compared with the last document.
+    other = F.when(F.col("id") == F.col("first.id"), F.col("last")).otherwise(F.col("first"))
     texts = staged(_with_shared(docs, least), "passage-texts")
     keyed, found = _keyed(texts, least), []
     for aside in (*ASIDE, 0):
-        pairs = keyed.withColumn("first", first).where("id <> first.id")
-        pairs = staged(pairs.select("key", F.col("first.id").alias("leader"), F.col("first.place").alias("at"), "id", "place"), "passage-pairs")
+        met = keyed.withColumns({"first": F.min(one).over(same_key), "last": F.max(one).over(same_key)})
+        met = met.where((F.col("first.id") < F.col("last.id")) & (one != F.col("first")))
+        pairs = staged(met.select("key", other["id"].alias("leader"), other["place"].alias("at"), "id", "place"), "passage-pairs")
         if found and pairs.isEmpty():
             break
         compared = staged(_compared(pairs, texts.select("id", "text"), least, percent, aside), "compared-passages")
-        found.append(compared.where("key is null"))
+        passages = ["id", "leader", "start", "end", "shift"]
+        if not found:
+            mixed_keys = compared.where("key is not null").select(F.col("was").alias("key")).distinct()
+            members = pairs.join(mixed_keys, "key")
+            places = members.select("id", "place").union(members.select("leader", "at"))
+            found.append(_exact_passages(places, texts, least).select(passages))
+        found.append(compared.where("key is null").select(passages))
         keyed = compared.where("key is not null").select("key", "id", F.col("start").cast("int").alias("place"))
     alike = reduce(DataFrame.union, found).withColumns({"like_start": F.expr("start + shift"), "like_end": F.expr("end + shift")})
     own = alike.select(F.col("id").alias("doc_id"), F.col("start").alias("start_word"), F.col("end").alias("end_word"), F.col("leader").alias("like_id"), "like_start", "like_end")

@@ -66,6 +66,28 @@ def test_short_passages_with_a_changed_word_are_found(spark):
     assert len(found) >= 0.995 * len(texts)
 
 
+def test_passages_around_common_text_are_found(spark):
+    draw = random.Random(13)
+
+    def fresh(n):
+        return [f"w{draw.randrange(10**8)}" for _ in range(n)]
+
+    line, texts = fresh(35), []
+    for common in [fresh(44) for _ in range(80)] * 8:  # two documents have each passage, and 16 have most of it
+        passage = fresh(3) + common + fresh(3)
+        texts += [fresh(60) + passage + fresh(60) for _ in "ab"]
+    several = [line + fresh(15) for _ in range(40)]  # one document has all of these
+    texts = [sum((fresh(60) + p for p in several), [])] + texts + [fresh(60) + p + fresh(60) for p in several]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = find_repeated_passages(docs).collect()
+    assert {r.doc_id for r in found} == set(range(len(texts)))
+    for i in range(len(several)):
+        start = 110 * i + 60
+        assert any(r.doc_id == 0 and r.start_word <= start and r.end_word >= start + 50 for r in found)
+    for r in found:
+        assert r.doc_id != r.like_id and r.end_word - r.start_word == r.like_end - r.like_start >= 50
+
+
 def test_odd_rows(documents, no_documents):
     found = {r.doc_id for r in find_repeated_passages(documents).collect()}
     assert {1, 2, 3, 14, 15} <= found and not found & {4, 5, 6, 7, 8, 12, None}
