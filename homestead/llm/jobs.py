@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a folder of tables.
 
-Every job takes (spark, folder), reads the whole table ``documents`` and returns
-one row for each document. The operators keep their own outputs, such as texts,
+Every job takes (spark, folder) and reads the whole table ``documents``. Most
+return one row for each document. The operators keep their own outputs, such as texts,
 spans and token ids; the jobs add digests and counts of them, which stay small.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from homestead.llm import (
     byte_bpe,
+    collocations,
     exact_copies,
     kd_shards,
     language_id,
@@ -126,3 +127,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that several documents have, exactly or nearly."""
     return passages.find_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most beyond chance."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
