@@ -17,6 +17,7 @@ from homestead.llm import (
     kd_shards,
     language_id,
     license_scan,
+    periodic_runs,
     personal_data,
     piecewise_hash,
     shingle_join,
@@ -132,3 +133,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words stand together most beyond chance."""
     return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """For each document, the number of runs, the one with most periods, and digests of all runs and of the text without them."""
+    found = periodic_runs.find_runs(docs, "doc_id")
+    none = F.lit(None).cast(periodic_runs.RUN)
+
+    def stronger(best, run):
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", F.reduce("runs", none, stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
