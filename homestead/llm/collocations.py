@@ -33,7 +33,7 @@ PASSES = ((1,), (2,), (3, 4, 5))
 #: Size of the bitmap of frequent phrases, as a power of two (16 MB).
 FILTER_BITS = 27
 #: Bytes of text worked on at once, and fingerprints kept back to be counted together.
-_PORTION, _PENDING = 1 << 22, 1 << 21
+_PORTION, _PENDING = 1 << 20, 1 << 20
 
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
