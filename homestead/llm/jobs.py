@@ -22,6 +22,7 @@ from homestead.llm import (
     piecewise_hash,
     shingle_join,
     source_mix,
+    subword_scores,
 )
 from homestead.llm import (
     repeated_passages as passages,
@@ -155,3 +156,10 @@ def summarise_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of documents by a subword model that never sees the held-out seventh."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return subword_scores.score_documents(docs, ~F.col("held_out"), "doc_id", "held_out")
