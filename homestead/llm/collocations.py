@@ -3,7 +3,7 @@
 Phrases are found by Rabin-Karp fingerprints. The words of a portion of text
 lie in one buffer, and prefix sums of a polynomial over its bytes give the
 fingerprint of any run of words from two places. Fingerprints are counted over
-all documents, first of words, then of pairs, then of longer phrases. A phrase
+all documents, first of words, then of pairs and so on. A phrase
 can only be frequent if everything inside it is, so each count leaves out what
 the one before has shown to be rare.
 
@@ -15,11 +15,13 @@ with the text of the first one, and counts them by text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +30,10 @@ from homestead.llm.staging import staged
 from homestead.shipping import ship_package
 
 LONGEST = 5
-#: Lengths that are counted in one pass over the text.
-PASSES = ((1,), (2,), (3, 4, 5))
 #: Size of the bitmap of frequent phrases, as a power of two (16 MB).
 FILTER_BITS = 27
-#: Bytes of text worked on at once, and fingerprints kept back to be counted together.
-_PORTION, _PENDING = 1 << 20, 1 << 20
+#: Bytes of text worked on at once; fingerprints and distinct phrases kept back to be counted together.
+_PORTION, _PENDING, _PHRASES = 1 << 20, 1 << 20, 300_000
 
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -116,20 +116,18 @@ def marked(bitmap: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
 
 
-def _may_be_frequent(words: Words, length: int, inner: int, bitmap: np.ndarray | None) -> np.ndarray:
-    """First words of the phrases of which all parts of ``inner`` words are marked."""
+def _may_be_frequent(words: Words, length: int, bitmap: np.ndarray) -> np.ndarray:
+    """First words of the phrases whose first and last ``length - 1`` words are marked."""
     firsts = words.phrases(length)
-    if bitmap is None:
+    if length == 1:
         return firsts
-    parts = words.phrases(inner)
+    parts = words.phrases(length - 1)
     fine = np.zeros(len(words.starts), bool)
-    fine[parts] = marked(bitmap, words.fingerprints(parts, inner))
-    for i in range(length - inner + 1):
-        firsts = firsts[fine[firsts + i]]
-    return firsts
+    fine[parts] = marked(bitmap, words.fingerprints(parts, length - 1))
+    return firsts[fine[firsts] & fine[firsts + 1]]
 
 
-def count_fingerprints(texts: DataFrame, lengths: tuple[int, ...], inner: int = 0, bitmap=None) -> DataFrame:
+def count_fingerprints(texts: DataFrame, length: int, bitmap: Broadcast) -> DataFrame:
     """``phrase`` (fingerprint) and ``n`` of the phrases that may be frequent, in parts to be added up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +140,8 @@ def count_fingerprints(texts: DataFrame, lengths: tuple[int, ...], inner: int =
 
         for batch in batches:
             for _, words in portions(batch):
-                for length in lengths:
-                    firsts = _may_be_frequent(words, length, inner, bitmap and bitmap.value)
-                    waiting.append(words.fingerprints(firsts, length))
-                    size += len(firsts)
+                waiting.append(words.fingerprints(_may_be_frequent(words, length, bitmap.value), length))
+                size += len(waiting[-1])
                 if size > _PENDING:
                     yield counted()
                     size = 0
@@ -181,59 +177,68 @@ def same_as_first(words: Words, begin: np.ndarray, end: np.ndarray, first: np.nd
     return same
 
 
-def count_phrases(texts: DataFrame, bitmaps: list) -> DataFrame:
-    """Text of all phrases marked in the bitmap of their length, with their number of words and ``n``.
+def phrase_texts(words: Words, length: int, bitmap: np.ndarray) -> Iterator[tuple[bytes, int]]:
+    """Texts of the marked phrases of one length, with how often each one occurs."""
+    text, firsts = words.letters.data, words.phrases(length)
+    prints = words.fingerprints(firsts, length)
+    kept = marked(bitmap, prints)
+    firsts = firsts[kept]
+    begin, end = words.starts[firsts], words.ends[firsts + (length - 1)]
+    _, first, group = np.unique(prints[kept], return_index=True, return_inverse=True)
+    same = same_as_first(words, begin, end, first[group])
+    others = np.flatnonzero(~same)
+    counts = np.append(np.bincount(group[same], minlength=len(first)), np.ones(len(others), np.int64))
+    places = np.append(first, others)
+    for a, b, n in zip(begin[places].tolist(), end[places].tolist(), counts.tolist()):
+        yield bytes(text[a:b]), n
 
-    The empty phrase of no words stands for all words of a language.
+
+def count_phrases(texts: DataFrame, bitmap: Broadcast) -> DataFrame:
+    """``lang``, text and ``n`` of all marked phrases, in parts to be added up.
+
+    The empty phrase stands for all words of a language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, Counter] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, counts in found.items():
+                columns = [pa.array([lang] * len(counts), pa.string()), pa.array(counts, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+            found.clear()
+
         for batch in batches:
             for lang, words in portions(batch):
-                text = words.letters.tobytes()
-                phrases, lengths, counts = [b""], [0], [len(words.starts)]
+                counts = found.setdefault(lang, Counter())
+                counts[b""] += len(words.starts)
                 for length in range(1, LONGEST + 1):
-                    bitmap = next(b for p, b in zip(PASSES, bitmaps) if length in p).value
-                    firsts = words.phrases(length)
-                    prints = words.fingerprints(firsts, length)
-                    kept = marked(bitmap, prints)
-                    firsts = firsts[kept]
-                    begin, end = words.starts[firsts], words.ends[firsts + (length - 1)]
-                    _, first, group = np.unique(prints[kept], return_index=True, return_inverse=True)
-                    same = same_as_first(words, begin, end, first[group])
-                    others = np.flatnonzero(~same)
-                    phrases += [text[a:b] for places in (first, others) for a, b in zip(begin[places].tolist(), end[places].tolist())]
-                    counts += np.bincount(group[same], minlength=len(first)).tolist() + [1] * len(others)
-                    lengths += [length] * (len(first) + len(others))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(phrases), pa.string()),
-                        pa.array(phrases, pa.binary()).cast(pa.string()),
-                        pa.array(lengths, pa.int32()),
-                        pa.array(counts, pa.int64()),
-                    ],
-                    ["lang", "phrase", "words", "n"],
-                )
-
-    return texts.mapInArrow(count, "lang string, phrase string, words int, n long")
+                    for phrase, n in phrase_texts(words, length, bitmap.value):
+                        counts[phrase] += n
+                if sum(map(len, found.values())) > _PHRASES:
+                    yield from counted()
+        yield from counted()
+
+    return texts.mapInArrow(count, "lang string, phrase string, n long")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     """Words and phrases of up to five words that a language has ``least`` times or more.
 
-    Returns ``lang``, ``phrase`` (words joined by one space), ``words`` and ``n``.
-    The row with no words counts all words of the language.
+    Returns ``lang``, ``phrase`` (words joined by one space), ``words`` (their number)
+    and ``n``. The row with no words counts all words of the language.
     """
     ship_package(docs.sparkSession)
     share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    bitmaps, inner = [], 0
-    for lengths in PASSES:
-        counts = count_fingerprints(texts, lengths, inner, bitmaps[-1] if bitmaps else None)
-        bitmaps.append(share(frequent_bitmap(counts, least)))
-        inner = max(lengths)
-    counted = count_phrases(texts, bitmaps).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return staged(counted.where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
+    bitmap = share(np.zeros(1 << (FILTER_BITS - 3), np.uint8))
+    for length in range(1, LONGEST + 1):
+        longer = share(bitmap.value | frequent_bitmap(count_fingerprints(texts, length, bitmap), least))
+        bitmap.unpersist()
+        bitmap = longer
+    counted = count_phrases(texts, bitmap).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return staged(counted.withColumn("words", words).where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
 
 
 def find_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
