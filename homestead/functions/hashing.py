@@ -8,6 +8,8 @@ cluster size, in any engine that has MD5, and it needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,15 @@ def uniform_draw(
     """Uniform pick, with replacement, from ``range(start, stop, step)``."""
     n_values = len(range(start, stop, step))
     return F.lit(int(start)) + F.lit(int(step)) * draw(seed, tag, key, n_values)
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """64-bit hash of a whole row. Nulls count with their place, so a value that moves to another column changes it."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.xxhash64(*columns, nulls)
+
+
+def rows_checksum(columns: Sequence[str]) -> Column:
+    """Aggregate that tells two sets of rows apart, copies included, in whatever order their rows come."""
+    total = F.sum(row_hash(columns).cast("decimal(20,0)"))
+    return F.concat_ws(":", F.count(F.lit(1)), total)

@@ -1,24 +1,17 @@
-"""Applying ordered groups of new rows to a history, one merge per group.
+"""Applying ordered groups of new rows to a history.
 
-:func:`apply_groups_in_order` is the production path: it merges group after
-group with :func:`homestead.operators.relational.upsert`, writes a snapshot
-after each one and records progress in the snapshot folders themselves, so a
-rerun resumes after the last snapshot that is still valid. :func:`replay_groups` computes
-the same final state in one pass (one shuffle on the key) and serves as its
-cross-check.
+:func:`apply_groups_in_order` is the production path: it keeps the history and each
+group in a merge log, so that a rerun merges only what is new or corrected.
+:func:`replay_groups` computes the same final state in one pass over plain tables
+(one shuffle on the key) and serves as its cross-check.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homestead.operators.relational import upsert
-from homestead.sources.paths import filesystem
+from homestead.operators.merge_log import MergeLog
 
 _G = "__group"
 _LAST = "__last"
@@ -76,34 +69,6 @@ def version_history(history: DataFrame, rows: DataFrame, group_col: str, key: st
     return versions.join(following, same, "left").select(*cols, "from_batch", "to_batch")
 
 
-def _group_label(value) -> str:
-    text = str(value)
-    return text.zfill(12) if text.isdigit() else re.sub("[^0-9A-Za-z.]", "_", text)
-
-
-def complete_outputs(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Names of the folders under ``folder`` that hold a complete write, with its path.
-
-    Each try at a write has a folder of its own inside, and Spark's ``_SUCCESS``
-    file marks the one that ended well.
-    """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = filesystem(spark, folder)
-    if not fs.exists(path(folder)):
-        return {}
-    done = {}
-    for status in fs.listStatus(path(folder)):
-        for attempt in fs.listStatus(status.getPath()) if status.isDirectory() else ():
-            if fs.exists(path(attempt.getPath(), "_SUCCESS")):
-                done[status.getPath().getName()] = str(attempt.getPath())
-    return done
-
-
-def new_attempt(folder: str, name: str) -> str:
-    """An unused path for one try at writing ``name``."""
-    return f"{folder}/{name}/{uuid.uuid4().hex[:12]}"
-
-
 def apply_groups_in_order(
     spark: SparkSession,
     history: DataFrame,
@@ -112,31 +77,15 @@ def apply_groups_in_order(
     folder: str,
     key: str = "id",
 ) -> DataFrame:
-    """Merge each group of ``rows`` into ``history`` in increasing order, snapshotting each step.
-
-    A snapshot is named by its group and by a digest of all groups up to it with
-    their row counts. A rerun over the same folder, with all rows so far, goes
-    on from the newest snapshot whose groups are unchanged. If a late group or
-    more rows of a group have come since, that is the snapshot before them, and
-    later groups are merged again. A group that was merged before and is now
-    missing stops the run with an error. Rows with a null group count as one
-    group, merged first. One count per group comes to the driver.
+    """Merge each group of ``rows`` into ``history`` in increasing order, with a version after each.
+
+    A rerun over the same folder, with all rows so far, merges only the groups that
+    are new or whose rows have changed, wherever they stand in the order. A group
+    that was merged before and is now missing stops the run with an error. Rows
+    with a null group count as one group, merged first. The versions are those of a
+    :class:`~homestead.operators.merge_log.MergeLog`, which can also give the state
+    after any group. One checksum for each group comes to the driver.
     """
-    cols = history.columns
-    counts = {r[0]: r[1] for r in rows.groupBy(group_col).count().collect()}
-    groups = sorted(counts, key=lambda g: (g is not None, g))
-    done = complete_outputs(spark, folder)
-    if lost := {name.split("-")[0] for name in done} - {f"group={_group_label(g)}" for g in groups}:
-        raise ValueError(f"merged before, but missing from the rows: {', '.join(sorted(lost))}")
-    chain, names = "", []
-    for g in groups:
-        chain = hashlib.sha256(f"{chain}|{_group_label(g)}|{counts[g]}".encode()).hexdigest()[:16]
-        names.append(f"group={_group_label(g)}-{chain}")
-    start = max((i + 1 for i, name in enumerate(names) if name in done), default=0)
-    current = spark.read.parquet(done[names[start - 1]]) if start else history
-    for g, name in zip(groups[start:], names[start:]):
-        batch = rows.where(F.col(group_col).eqNullSafe(F.lit(g))).select(*cols)
-        path = new_attempt(folder, name)
-        upsert(current.select(*cols), batch, key).write.parquet(path)
-        current = spark.read.parquet(path)
-    return current.select(*cols)
+    log = MergeLog(spark, folder, key).begin(history)
+    log.merge(rows, group_col)
+    return log.state()

@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
-from homestead.operators.batches import apply_groups_in_order, complete_outputs, version_history
+from homestead.operators.batches import apply_groups_in_order, version_history
 from homestead.operators.relational import repeated_merge_changes, upsert
 from homestead.schemas import HOUSE_COLUMNS
+from homestead.sources.versions import version_numbers
 from homestead.streaming.jobs import latest_snapshot, start_upsert_stream
 
 SCHEMA = "id long, price long, week long"
@@ -22,9 +23,9 @@ def merged(spark, rows, folder):
 def test_late_groups_and_new_rows_are_merged(spark, scratch):
     first = [(1, 11, 0), (2, 22, 2)]
     assert merged(spark, first, scratch) == [(1, 11), (2, 22), (9, 90)]
-    done = complete_outputs(spark, scratch)
+    done = version_numbers(spark, scratch)
     assert merged(spark, first, scratch) == [(1, 11), (2, 22), (9, 90)]
-    assert complete_outputs(spark, scratch) == done and len(done) == 2
+    assert version_numbers(spark, scratch) == done and len(done) == 3
     late = first + [(1, 12, 1), (2, 21, 1), (3, 33, 2)]
     assert merged(spark, late, scratch) == [(1, 12), (2, 22), (3, 33), (9, 90)]
 
@@ -48,7 +49,7 @@ def test_a_group_split_over_micro_batches_keeps_its_rows(spark, scratch):
         house(number, arrived).coalesce(1).write.mode("append").parquet(source)
     schema = spark.read.parquet(source).schema
     start_upsert_stream(spark, source, schema, history, state, f"{scratch}/progress", max_files_per_trigger=1).awaitTermination()
-    found = latest_snapshot(spark, state, history)
+    found = latest_snapshot(spark, state)
     assert sorted((r.id, r.price) for r in found.collect()) == [(1, 5), (1, 5), (2, 5), (3, 4)]
 
 
