@@ -54,6 +54,11 @@ def glob_to_regex(pattern: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+def escape_glob(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def glob_match(path: Column | str, pattern: str) -> Column:
     """True where the whole path matches the glob."""
     col = F.col(path) if isinstance(path, str) else path

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -132,6 +132,12 @@ def record_count(df: DataFrame, name: str = "n") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` and an observation that has its row count ``n`` once an action has read it, without a scan of its own."""
+    seen = Observation(name)
+    return df.observe(seen, F.count(F.lit(1)).alias("n")), seen
+
+
 def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str | Column] = ()) -> DataFrame:
     """The first ``n`` rows in the given order (a top-k, not a full sort)."""
     ordered = df.orderBy(*order_by) if order_by else df

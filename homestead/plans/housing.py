@@ -17,6 +17,7 @@ from homestead.operators.batches import apply_groups_in_order, version_history
 from homestead.plans.common import output_folder, table, table_paths
 from homestead.schemas import HOUSE_COLUMNS, HOUSE_SCHEMA, long_schema
 from homestead.sources.csv_io import csv_overwrite, csv_scan
+from homestead.sources.versions import add_version, current_data, new_data_folder
 
 BOOKKEEPING_COLUMNS = ("file_row", "index")
 
@@ -46,10 +47,11 @@ def enrich_house_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Base history merged with the enriched new batch (lazy, nothing written)."""
+    """Base history merged with the enriched new batch, which is written first, as the merge reads it twice."""
     history = table(spark, folder, "base_houses").select(*HOUSE_COLUMNS)
-    batch = enrich_houses(table(spark, folder, "house_listings"), table(spark, folder, "locations"))
-    return rel.upsert(history, batch, "id")
+    batch = output_folder(spark, "enriched-batch")
+    enrich_houses(table(spark, folder, "house_listings"), table(spark, folder, "locations")).write.parquet(batch)
+    return rel.upsert(history, spark.read.parquet(batch), "id")
 
 
 def upsert_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,16 +164,19 @@ def input_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def apply_batches_in_order(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Merge each weekly listing batch into the history in turn, snapshotting after each.
+def apply_batches_in_order(
+    spark: SparkSession, folder: str, state: str | None = None, listings: DataFrame | None = None
+) -> DataFrame:
+    """Merge each weekly listing batch into the history in turn, with a version after each.
 
     Given the ``state`` folder of an earlier run, only batches that are new or
-    changed since then are merged; without one, a new folder is used.
+    changed since then are merged; without one, a new folder is used. ``listings``
+    are by default those of the folder.
     """
     history = table(spark, folder, "base_houses").select(*HOUSE_COLUMNS)
-    listings = table(spark, folder, "house_listings").select(*HOUSE_COLUMNS, "batch_no")
+    listings = table(spark, folder, "house_listings") if listings is None else listings
     state = state or output_folder(spark, "batches")
-    return apply_groups_in_order(spark, history, listings, "batch_no", state, "id")
+    return apply_groups_in_order(spark, history, listings.select(*HOUSE_COLUMNS, "batch_no"), "batch_no", state, "id")
 
 
 def house_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,6 +207,32 @@ def upsert_pipeline(spark: SparkSession, history_path: str, enriched_path: str,
     return csv_scan(spark, out, HOUSE_SCHEMA)
 
 
+def refresh_history(spark: SparkSession, history: str, houses_glob: str, locations_path: str) -> DataFrame:
+    """Enrich new CSV shards and merge them into the CSV history kept at ``history``; returns the new state.
+
+    ``history`` is a plain folder of headered CSV files at first. Each call writes a new
+    version below it and changes no earlier file, so the history can be read and
+    merged at the same path, and a failed call leaves the version before. The enriched
+    batch is written once and merged from there. The version file also has the numbers
+    of rows, counted while they were written. Read the state with :func:`current_history`.
+    """
+    batch, merged = new_data_folder(history), new_data_folder(history)
+    houses, n_new = rel.counted(csv_scan(spark, houses_glob, _long_schema_of(spark, houses_glob)), "new houses")
+    locations = csv_scan(spark, locations_path, _long_schema_of(spark, locations_path))
+    enriched, n_known = rel.counted(enrich_houses(houses, locations), "known locations")
+    enriched.write.parquet(batch)
+    state, n_state = rel.counted(rel.upsert(current_history(spark, history), spark.read.parquet(batch), "id"), "state")
+    state.write.option("header", True).csv(merged)
+    counts = {"new_houses": n_new.get["n"], "enriched": n_known.get["n"], "rows": n_state.get["n"]}
+    add_version(spark, history, {"data": merged, "counts": counts})
+    return current_history(spark, history)
+
+
+def current_history(spark: SparkSession, history: str) -> DataFrame:
+    """The CSV history as its newest version has it."""
+    return csv_scan(spark, current_data(spark, history), HOUSE_SCHEMA)
+
+
 def _long_schema_of(spark: SparkSession, path: str):
     header = csv_scan(spark, path).columns
     return long_schema(header)

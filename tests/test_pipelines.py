@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 
 from homestead.plans import datasets, housing, modelling
 from homestead.schemas import HOUSE_COLUMNS, HOUSE_SCHEMA, long_schema
 from homestead.sources import paths
 from homestead.sources.csv_io import csv_overwrite, csv_scan
+from homestead.sources.versions import read_version
 
 
 def house(key: int, loc: int = 1, price: int = 7) -> tuple:
@@ -89,3 +91,25 @@ def test_replaced_content_is_kept_aside(spark, scratch):
     assert paths.staged_replace(spark, out, first.write.parquet) is None
     aside = paths.staged_replace(spark, out, second.write.parquet)
     assert spark.read.parquet(out).first().id == 2 and spark.read.parquet(aside).first().id == 1
+
+
+def test_history_is_refreshed_in_place(spark, scratch):
+    """Each refresh is a new version; one that fails leaves the history as it was."""
+    history = f"{scratch}/history"
+
+    def save(rows, name):
+        spark.createDataFrame(rows, HOUSE_SCHEMA).write.option("header", True).csv(f"{scratch}/{name}")
+
+    save([house(1), house(2), house(2)], "history")
+    spark.createDataFrame([(1, 2, 3)], long_schema(["loc", "crime", "salary"])).write.option("header", True).csv(f"{scratch}/loc")
+    save([house(2, price=8), house(3), house(4, loc=99)], "new1")
+    save([house(3, price=9)], "new2")
+    found = housing.refresh_history(spark, history, f"{scratch}/new1", f"{scratch}/loc")
+    assert sorted(map(tuple, found.collect())) == [house(1), house(2, price=8), house(3)]
+    number, content = read_version(spark, history)
+    assert number == 1 and content["counts"] == {"new_houses": 3, "enriched": 2, "rows": 3}
+    with pytest.raises(AnalysisException):
+        housing.refresh_history(spark, history, f"{scratch}/new2", f"{scratch}/missing")
+    assert housing.current_history(spark, history).count() == 3 and read_version(spark, history)[0] == 1
+    found = housing.refresh_history(spark, history, f"{scratch}/new2", f"{scratch}/loc")
+    assert sorted(map(tuple, found.collect())) == [house(1), house(2, price=8), house(3, price=9)]
