@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homestead.llm.staging import staged
 from homestead.shipping import ship_package
 
 #: Labelled rows that a model is fitted on, at most; languages share them about equally.
@@ -153,17 +154,19 @@ def fit_model(texts: list[str], labels: list[str], epochs: int = 20, rate: float
 
 
 def sample_labelled(labelled: DataFrame, rows: int = TRAINING_ROWS) -> list[tuple[str, str]]:
-    """At most ``rows`` pairs of text and lang, about as many of each language.
+    """At most ``rows`` different pairs of text and lang, about as many of each language.
 
-    A row's rank is a hash spread over its language's count, so small languages
-    come in whole and the others share the rest. The ranks alone settle which
-    rows are taken; only those rows' texts are collected.
+    A pair's rank is a hash spread over its language's number of pairs, so small
+    languages come in whole and the others share the rest. Copies of a text count
+    once, however many there are. Only the chosen pairs' texts are collected.
     """
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(1000)
-    spread = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) * F.col("n")
-    ranked = labelled.join(F.broadcast(counts), "lang").withColumn("rank", spread)
-    last = ranked.select("rank").orderBy("rank").limit(rows).agg(F.max("rank")).first()[0]
-    return sorted((r["text"], r["lang"]) for r in ranked.where(F.col("rank") <= F.lit(last)).limit(rows).collect())
+    key = F.xxhash64("text", "lang")
+    pairs = staged(labelled.select("lang", key.alias("key")).distinct(), "labelled-texts")
+    spread = F.pmod("key", F.lit(1 << 30)) / (1 << 30) * F.col("n")
+    ranked = pairs.join(pairs.groupBy("lang").agg(F.count("*").alias("n")), "lang")
+    chosen = {r[0] for r in ranked.orderBy(spread, "key").limit(rows).select("key").collect()}
+    texts = labelled.where(key.isin(chosen)).groupBy(key.alias("key")).agg(F.first("text").alias("text"), F.first("lang").alias("lang"))
+    return sorted((r["text"], r["lang"]) for r in texts.collect())
 
 
 def has_letter(text: Column) -> Column:

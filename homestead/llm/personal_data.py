@@ -29,6 +29,8 @@ FOUND_KIND = "id"
 
 #: Words with a digit, without ASCII white space.
 _NUMBER_LIKE = r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*+"
+#: Matches of a text that are placed together.
+_PART = 256
 #: Rounds of scoring, score that a pattern needs, and different seeds that it must have.
 ROUNDS, LEAST_SCORE, LEAST_SEEDS = 3, 0.8, 3
 
@@ -37,8 +39,7 @@ def _matches(text: Column, pattern: str) -> Column:
     """All matches as (start, end, value, before), in code points; ``before`` is the text since the last match."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("value"))
-    kind = "array<struct<start:int,end:int,value:string,before:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
     def step(done: Column, piece: Column) -> Column:
         begin = done["at"] + F.char_length(piece["before"])
@@ -46,8 +47,19 @@ def _matches(text: Column, pattern: str) -> Column:
         match = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"), piece["before"].alias("before"))
         return F.struct(end.alias("at"), F.concat(done["out"], F.array(match)).alias("out"))
 
-    placed = F.aggregate(F.slice(pieces, F.lit(1), F.size(found)), start, step, lambda done: done["out"])
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(kind))
+    def place(done: Column, part: Column) -> Column:
+        """Places within a part are gathered apart, as each step copies what it has so far."""
+        start = F.struct(done["at"].alias("at"), none.alias("out"))
+        return F.aggregate(part, start, step, lambda new: F.struct(new["at"].alias("at"), F.concat(done["out"], new["out"]).alias("out")))
+
+    def in_parts(matches: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(_PART))
+        return F.transform(firsts, lambda first: F.slice(matches, first, _PART))
+
+    # The one-element array has the matches worked out once for all parts.
+    parts = F.transform(F.array(F.slice(pieces, F.lit(1), F.size(found))), in_parts)[0]
+    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), place, lambda done: done["out"])
+    return F.when(text.rlike(pattern), placed).otherwise(none)
 
 
 def _digits(value: Column) -> Column:

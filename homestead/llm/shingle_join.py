@@ -88,12 +88,12 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Rows of kind 0: a document's number of shingles, set key and histogram. Of kind 1: a signature's count within a task."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, seen, size = ["kind", "id", "n", "key", "counts"], [], 0
+        names, seen, size = ["kind", "id", "n", "key", "counts", "doc_id"], [], 0
 
         def counted() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *seen]), return_counts=True)
             found, n = found[n >= REPORTED].view(np.int64), n[n >= REPORTED]
-            return pa.RecordBatch.from_arrays([pa.array(np.ones(len(n), np.int32)), pa.nulls(len(n), pa.int64()), pa.array(n), pa.array(found), pa.nulls(len(n), pa.binary())], names)
+            return pa.RecordBatch.from_arrays([pa.array(np.ones(len(n), np.int32)), pa.nulls(len(n), pa.int64()), pa.array(n), pa.array(found), pa.nulls(len(n), pa.binary()), pa.nulls(len(n), pa.int64())], names)
 
         for batch in batches:
             sets = [shingle_set(t.as_py() or b"", width) for t in batch.column(1)]
@@ -104,6 +104,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     pa.array(map(len, sets), pa.int64()),
                     pa.array(map(set_key, sets), pa.int64()),
                     pa.array(map(histogram, sets), pa.binary()),
+                    batch.column(2),
                 ],
                 names,
             )
@@ -117,7 +118,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 size = 0
         yield counted()
 
-    return docs.mapInArrow(profile, "kind int, id long, n long, key long, counts binary")
+    return docs.mapInArrow(profile, "kind int, id long, n long, key long, counts binary, doc_id long")
 
 
 def _frequent(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
@@ -255,11 +256,14 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     links lead to. A null doc_id never names a component unless all its ids are null.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
+    # Rows are told apart by id and text, as an id can be null or have several texts.
+    row, number = F.xxhash64("doc_id", "text").alias("id"), F.col("doc_id").cast("long").alias("doc_id")
+    docs = docs.select(row, F.col("text").cast("binary").alias("text"), number)
     profiles = staged(_profiles(docs, width, percent), "shingle-profiles")
+    docs = docs.drop("doc_id")
     counts = profiles.where("kind = 1").groupBy("key").agg(F.sum("n").alias("n"))
     profiles = profiles.where("kind = 0").drop("kind")
-    copies = profiles.where("n > 0 and id is not null").groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    copies = profiles.where("n > 0").groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("id"))
     index = _indexed(docs, width, percent, _frequent(counts, "n"), _frequent(copies, "id"))
 
     by_signature = Window.partitionBy("signature").orderBy(F.desc("common"), "vertex")
@@ -299,10 +303,10 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         labels = connected_components(links.union(more))
 
     labelled = profiles.join(labels, F.col("key") == F.col("vertex"), "left").withColumn("label", F.coalesce("label", "key"))
-    first = labelled.where("n > 0").groupBy("label").agg(F.min("id").alias("component_id"))
+    first = labelled.where("n > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     alone = F.col("n") == 0
     return labelled.join(first, "label", "left").select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from homestead.llm.personal_data import find_personal_data, score_patterns
 
@@ -53,6 +54,32 @@ def test_context_finds_what_no_pattern_knows(spark):
     assert found == {i: [(14, 4, 20, "id")] if i == 6 else [] for i in range(len(texts))}
 
 
+def test_many_numbers_in_one_text(spark):
+    """The work grows with the text, not with its square."""
+    text = " ".join(f"no {i}" for i in range(100_000)) + " 10.0.0.1"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    found = find_personal_data(docs).first()
+    assert [tuple(s) for s in found.base] == [(len(text) - 8, 1, len(text), "ip")] and time.monotonic() - began < 60
+
+
+def test_share_of_planted_identifiers_that_context_finds(spark):
+    """Made-up member numbers in contexts where card numbers also stand, and plain numbers elsewhere."""
+    draw = random.Random(9)
+
+    def card():
+        digits = [draw.randrange(10) for _ in range(15)]
+        return next("".join(map(str, [*digits, d])) for d in range(10) if luhn([*digits, d]))
+
+    contexts = ["charge", "member", "account", "card:"]
+    seeds = [f"some words {draw.choice(contexts)} {card()} and more" for _ in range(400)]
+    planted = [f"some words {draw.choice(contexts)} {draw.randrange(10**5, 10**7)} and more" for _ in range(60)]
+    clean = [f"there were {draw.randrange(10**6)} of them in {draw.randrange(1900, 2030)}" for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(seeds + planted + clean)), "doc_id long, text string")
+    hits = {r.doc_id for r in find_personal_data(docs).where("size(found) > 0").collect()}
+    assert len(hits & set(range(400, 460))) >= 54 and not hits & set(range(460, 760))
+
+
 def test_pattern_scores_spread(spark):
     edges = spark.createDataFrame(
         [("a", "0", i, i < 9) for i in range(10)] + [("b", "0", 9, False), ("c", "0", 20, False)],

@@ -55,6 +55,19 @@ def test_groups_against_all_pairs(spark):
         assert found == plain_groups(rows, width, percent)
 
 
+def test_links_through_null_and_repeated_ids(spark):
+    """A chain of edits whose middle text has no id, or the id of another text."""
+    words = [f"c{i}" for i in range(100)]
+    chain = [" ".join([f"new{j}" for j in range(6 * i)] + words[6 * i :]) for i in range(4)]
+    for middle in (None, 7):
+        rows = [(1, chain[0]), (middle, chain[1]), (2, chain[2]), (7, "quite another text of seven words here"), (3, chain[3])]
+        for given in (rows, rows[::-1]):
+            docs = spark.createDataFrame(given, "doc_id long, text string").coalesce(1)
+            found = sorted(map(tuple, group_similar(docs).collect()), key=str)
+            assert found == plain_groups(given, 5, 80)
+            assert {i: c for i, _, c in found}[3] == 1
+
+
 def test_odd_rows(documents, rows, no_documents):
     assert sorted(map(tuple, group_similar(documents).collect()), key=str) == plain_groups(rows, 5, 80)
     assert group_similar(no_documents).collect() == []

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -115,6 +116,16 @@ def test_languages_on_held_out_rows(spark, sf001):
     assert np.mean([r.accepted for r in found]) > 0.98
 
 
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    """Made-up texts: 5,000 copies of one beside a few hundred others in each language."""
+    others = spark.range(900).selectExpr("concat('text ', id) text", "element_at(array('de', 'fr', 'en'), cast(id % 3 as int) + 1) lang")
+    for i in range(4):
+        copies = spark.range(5000).selectExpr(f"'copied text {i}' text", "'en' lang")
+        sample = language_id.sample_labelled(others.union(copies).repartition(7), 300)
+        counts = Counter(lang for _, lang in sample)
+        assert len(sample) == len(set(sample)) == 300 and min(counts[x] for x in ("de", "fr", "en")) > 60
+
+
 def test_texts_in_unlearned_languages_are_rejected(spark, sf001):
     """Made-up sentences and code, among short texts in the learned languages."""
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
