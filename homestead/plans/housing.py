@@ -15,10 +15,13 @@ from homestead.functions.globs import glob_match
 from homestead.operators import relational as rel
 from homestead.operators.batches import apply_groups_in_order, version_history
 from homestead.plans.common import output_folder, table, table_paths
-from homestead.schemas import HOUSE_COLUMNS, HOUSE_SCHEMA, long_schema
+from homestead.schemas import HOUSE_COLUMNS, HOUSE_SCHEMA, LOCATION_COLUMNS, long_schema
 from homestead.sources.csv_io import csv_overwrite, csv_scan
+from homestead.sources.paths import check_output_path
 from homestead.sources.versions import add_version, current_data, new_data_folder
 
+#: What one step of a location's crime or salary adds to a price.
+LOCATION_WEIGHT = 5000
 BOOKKEEPING_COLUMNS = ("file_row", "index")
 
 
@@ -179,6 +182,39 @@ def apply_batches_in_order(
     return apply_groups_in_order(spark, history, listings.select(*HOUSE_COLUMNS, "batch_no"), "batch_no", state, "id")
 
 
+def current_locations(locations: DataFrame, update: DataFrame) -> DataFrame:
+    """One row for each location: that of ``update`` if it lists the location, else the last one of the latest file."""
+    known = locations.select(*LOCATION_COLUMNS, F.struct(F.lit(0).alias("new"), "source_file", "file_row").alias("age"))
+    new = update.select(*LOCATION_COLUMNS, F.expr("struct(1 as new, '' as source_file, 0L as file_row)").alias("age"))
+    latest = known.union(new).groupBy("loc").agg(F.max_by(F.struct("crime", "salary"), "age").alias("latest"))
+    return latest.select("loc", "latest.*")
+
+
+def apply_location_update(spark: SparkSession, folder: str, update: DataFrame) -> DataFrame:
+    """Bring locations, the stored history and its prices up to date with a new location file.
+
+    ``update`` lists loc, crime and salary. The location table is written with one row
+    for each location, and the history as headered CSV with ``changed`` for houses that
+    now differ. A price moves by what the formula gives for the change of crime and
+    salary. Values that are null or not listed leave the stored ones as they are, so
+    the same file changes nothing a second time.
+    """
+    inputs = table_paths(folder, "locations", "base_houses")
+    places, out = output_folder(spark, "locations"), output_folder(spark, "updated-history")
+    check_output_path(spark, places, inputs)
+    current_locations(table(spark, folder, "locations"), update).write.parquet(places)
+    now = spark.read.parquet(places).select("loc", F.col("crime").alias("new_crime"), F.col("salary").alias("new_salary"))
+    history = table(spark, folder, "base_houses")
+    moved = sum((F.coalesce(F.col(f"new_{c}") - F.col(c), F.lit(0)) for c in ("crime", "salary")), F.lit(0))
+    new = {c: F.coalesce(f"new_{c}", c) for c in ("crime", "salary")} | {"price": F.col("price") + LOCATION_WEIGHT * moved}
+    same = [new[c].eqNullSafe(F.col(c)) for c in new]
+    updated = history.join(now, "loc", "left").select(
+        *[new.get(c, F.col(c)).alias(c) for c in history.columns], (~(same[0] & same[1] & same[2])).alias("changed")
+    )
+    csv_overwrite(updated, out, inputs=inputs)
+    return csv_scan(spark, out, updated.schema)
+
+
 def house_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each house and the weekly batches between which it was valid."""
     history = table(spark, folder, "base_houses").select(*HOUSE_COLUMNS)

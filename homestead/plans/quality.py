@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestead.operators import quality as q
@@ -92,3 +92,19 @@ def approx_distinct_house_ids(spark: SparkSession, folder: str) -> DataFrame:
 def approx_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """10th, 50th and 90th listing price percentiles in one pass (rank error below 0.1%)."""
     return q.approx_percentiles(table(spark, folder, "house_listings"), "price", (0.1, 0.5, 0.9), 1000)
+
+
+def location_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Median listing price of each location and week, and its change since the location's previous week.
+
+    A listing counts in the week, from Monday in UTC, in which it was listed; a row delivered twice counts once.
+    """
+    listings = table(spark, folder, "house_listings").where("loc is not null and price is not null and listed_at is not null").distinct()
+    day = F.floor(F.unix_micros("listed_at") / 86_400_000_000).cast("int")
+    week = F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))
+    weekly = listings.groupBy("loc", week.alias("week")).agg(F.count("*").alias("n_listings"), F.median("price").alias("median_price"))
+    before = Window.partitionBy("loc").orderBy("week")
+    return weekly.withColumns({
+        "previous_week": F.lag("week").over(before),
+        "change": F.col("median_price") - F.lag("median_price").over(before),
+    })
