@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestead.functions.globs import glob_match
+from homestead.operators import comparables
 from homestead.operators import relational as rel
 from homestead.operators.batches import apply_groups_in_order, version_history
 from homestead.plans.common import output_folder, table, table_paths
@@ -272,3 +273,10 @@ def current_history(spark: SparkSession, history: str) -> DataFrame:
 def _long_schema_of(spark: SparkSession, path: str):
     header = csv_scan(spark, path).columns
     return long_schema(header)
+
+
+def comparable_houses(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """For every listing, the ``k`` most similar houses of the history in its location, to judge its price by."""
+    listings = table(spark, folder, "house_listings").distinct()
+    found = comparables.comparable_houses(listings, table(spark, folder, "base_houses"), k)
+    return found.select("source_file", "file_row", "id", "price", "rank", "comparable_id", "comparable_price", "gap")
