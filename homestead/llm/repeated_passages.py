@@ -6,13 +6,17 @@ which every long enough passage has the same least value. Where the windows of
 two functions overlap, passages share both values. Documents are joined on such
 pairs of values, so that passages which agree under enough functions meet, and
 are then compared word by word.
+
+Most repeated text is repeated verbatim. Such passages are found first, through
+the windows of one function, and only one document of each goes on to meet
+those that are nearly alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,8 @@ FUNCTIONS = 6
 ASIDE = (23, 11, 17)
 #: Documents compared with one other document in one task.
 BLOCK = 256
+#: Columns of a passage that was found: ``leader`` has it ``shift`` words further on.
+PASSAGE = ("id", "leader", "start", "end", "shift")
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,6 +79,18 @@ def least_places(shingles: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarr
     return starts, np.array([place[np.searchsorted(first, starts, "right") - 1] for first, place in runs], np.int64)
 
 
+def open_places(shingles: np.ndarray, least: int, known: list[dict] | None) -> np.ndarray:
+    """The least places of all passages but those wholly inside a ``known`` span of words."""
+    starts, places = least_places(shingles, least)
+    if not known:
+        return places
+    unknown = np.ones(len(shingles) - least + 1, bool)
+    for span in known:
+        unknown[span["start"] : max(0, span["end"] - WIDTH - least + 2)] = False
+    upto = np.append(0, np.cumsum(unknown))
+    return places[:, upto[np.append(starts[1:], len(unknown))] > upto[starts]]
+
+
 def passage_keys(shingles: np.ndarray, places: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all passages with the given least places, and the anchor of each: a place in every such passage.
 
@@ -126,25 +144,118 @@ def common_passage(a: np.ndarray, b: np.ndarray, at: int, start: int, least: int
     return int(start - before + (unlike[-1] + 1 if len(unlike) else 0)), int(last)
 
 
+def verbatim_spans(a: np.ndarray, b: np.ndarray, shift: int, least: int) -> list[tuple[int, int]]:
+    """Runs of at least ``least`` shingles of ``b`` that ``a`` has ``shift`` places further on, as first and last shingle."""
+    begin, end = max(0, -shift), min(len(b), len(a) - shift)
+    if end - begin < least:
+        return []
+    equal = np.concatenate([[False], a[begin + shift : end + shift] == b[begin:end], [False]])
+    edges = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2) + begin
+    return [(first, last - 1) for first, last in edges.tolist() if last - first >= least]
+
+
+def _as_batches(rows: Iterator[tuple], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Rows of whole numbers as Arrow batches."""
+    while part := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*part)], list(names))
+
+
+def _with_leaders(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Texts of the documents in ``pairs`` of (key, leader, at, id, place), dealt so that each follows its leader."""
+    step = F.struct((F.col("at") - F.col("place")).alias("shift"), "place", "key")
+    spans = pairs.groupBy("leader", "id").agg(F.collect_list(step).alias("spans"))
+    parts = spans.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    queries = spans.join(parts, "leader").select("leader", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(True).alias("query"), "id", "spans")
+    leaders = parts.select(
+        "leader",
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.lit(False).alias("query"),
+        F.col("leader").alias("id"),
+        F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"),
+    )
+    dealt = queries.union(leaders).join(docs, "id").select("leader", "part", "query", "id", "spans", "text")
+    return dealt.repartition("leader", "part").sortWithinPartitions("leader", "part", "query")
+
+
+def _beside_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, list[dict]]]:
+    """Each document dealt by :func:`_with_leaders`: its id, its leader's, the shingles of the leader and its own, and where they meet."""
+    block = own = None
+    for batch in batches:
+        for leader, part, query, doc_id, spans, text in zip(*batch.columns):
+            shingles, met = shingle_hashes(word_hashes(text.as_py() or b""), WIDTH), (leader.as_py(), part.as_py())
+            if not query.as_py():
+                block, own = met, shingles
+            elif met == block:
+                yield doc_id.as_py(), met[0], own, shingles, spans.as_py()
+
+
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    """Leave out all texts but one of each id that has several."""
+    text_hash = F.xxhash64("text")
+    several = docs.groupBy("id").agg(F.min(text_hash).alias("chosen"), F.max(text_hash).alias("other")).where("chosen < other")
+    return docs.join(staged(several, "repeated-ids"), "id", "left").where(F.col("chosen").isNull() | (text_hash == F.col("chosen"))).select("id", "text")
+
+
+def _verbatim_passages(docs: DataFrame, least: int) -> DataFrame:
+    """Passages that a document with a smaller id has word by word: id, leader, start, end and shift.
+
+    A passage reaches at least half its length to one side of its least shingle,
+    so documents meet on that shingle and the one half a passage beside it. Each
+    is compared with the first that has both. What that one lacks isn't found here.
+    """
+    side = least // 2
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column(1):
+                shingles = shingle_hashes(word_hashes(text.as_py() or b""), WIDTH)
+                places = compact_windows(mixed(shingles + np.uint64(1)), least)[2]
+                left, right = places[places >= side], places[places + side < len(shingles)]
+                anchors, beside = np.append(left, right), np.append(left - side, right + side)
+                found.append((mixed(mixed(shingles[anchors]) + shingles[beside] + (beside > anchors).astype(np.uint64)), anchors))
+            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k, _ in found])
+            hashes, places = (np.concatenate([f[i] for f in found]) for i in (0, 1)) if found else (np.empty(0, np.uint64), ids)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids, pa.int64()), pa.array(places, pa.int32())], ["key", "id", "place"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(
+            (
+                (doc_id, leader, first, last + WIDTH, shift)
+                for doc_id, leader, own, shingles, spans in _beside_leaders(batches)
+                for shift in {span["shift"] for span in spans}
+                for first, last in verbatim_spans(own, shingles, shift, least)
+            ),
+            PASSAGE,
+        )
+
+    keyed = staged(docs.mapInArrow(keys, "key long, id long, place int"), "verbatim-keys")
+    first = keyed.groupBy("key").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+    met = keyed.join(staged(first.select("key", "first"), "verbatim-leaders"), "key").where("first.id < id")
+    pairs = met.select("key", F.col("first.id").alias("leader"), F.col("first.place").alias("at"), "id", "place")
+    return staged(_with_leaders(pairs, docs).mapInArrow(compare, ", ".join(f"{name} long" for name in PASSAGE)), "verbatim-passages")
+
+
 def _with_shared(docs: DataFrame, least: int) -> DataFrame:
     """Documents of distinct ids with ``shared``: those of their least shingles that are least in another document too.
 
     Passages can only meet on such shingles, and most texts have few of them.
+    Passages in the spans ``known`` are left out.
     """
 
     def least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part, found = batch.slice(begin, 500), []
-                for text in part.column(1):
+                for text, known in zip(part.column(1), part.column(2)):
                     shingles = shingle_hashes(word_hashes(text.as_py() or b""), WIDTH)
-                    found.append(np.unique(shingles[least_places(shingles, least)[1]]) if len(shingles) >= least else shingles[:0])
+                    found.append(np.unique(shingles[open_places(shingles, least, known.as_py())]) if len(shingles) >= least else shingles[:0])
                 ids = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids, pa.int64())], ["shingle", "id"])
 
-    found = staged(docs.mapInArrow(least_shingles, "shingle long, id long"), "least-shingles")
-    several = found.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("shingle")
-    shared = found.join(several, "shingle").groupBy("id").agg(F.collect_set("shingle").alias("shared"))
+    found = staged(docs.select("id", "text", "known").mapInArrow(least_shingles, "shingle long, id long"), "least-shingles")
+    several = found.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = found.join(staged(several, "shared-shingles"), "shingle").groupBy("id").agg(F.collect_set("shingle").alias("shared"))
     return docs.join(shared.where("size(shared) > 1"), "id").dropDuplicates(["id"])
 
 
@@ -153,15 +264,15 @@ def _keyed(texts: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part, found = batch.slice(begin, 500), []
-                for text, shared in zip(part.column(1), part.column(2)):
+                for text, shared, known in zip(*part.columns[1:]):
                     shingles = shingle_hashes(word_hashes(text.as_py() or b""), WIDTH)
                     marks = np.isin(shingles, shared.values.to_numpy().view(np.uint64))
-                    found.append(passage_keys(shingles, least_places(shingles, least)[1], marks))
+                    found.append(passage_keys(shingles, open_places(shingles, least, known.as_py()), marks))
                 ids = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(k) for k, _ in found])
                 columns = [np.concatenate([f[i] for f in found]) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0].view(np.int64)), pa.array(ids, pa.int64()), pa.array(columns[1], pa.int32())], ["key", "id", "place"])
 
-    return texts.select("id", "text", "shared").mapInArrow(keys, "key long, id long, place int")
+    return texts.select("id", "text", "shared", "known").mapInArrow(keys, "key long, id long, place int")
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, least: int, percent: int, aside: int) -> DataFrame:
@@ -171,58 +282,31 @@ def _compared(pairs: DataFrame, docs: DataFrame, least: int, percent: int, aside
     anchors of the others, made of the old key (``was``) and one shingle beside it.
     """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "leader", "key", "start", "end", "shift", "was"]
-        block, own = None, None
-        for batch in batches:
-            out = []
-            for leader, part, query, doc_id, spans, text in zip(*(c.to_pylist() for c in batch.columns)):
-                shingles = shingle_hashes(word_hashes(text), WIDTH)
-                if not query:
-                    block, own = (leader, part), shingles
-                    continue
-                if (leader, part) != block:
-                    continue
-                shift, last, unlike = None, -1, []
-                for span in sorted(spans, key=lambda s: (s["shift"], s["place"])):
-                    place = span["place"]
-                    if span["shift"] == shift and place <= last:
-                        continue  # in the passage just found
-                    if unlike and unlike[-1][1:] == (place, span["shift"]):
-                        unlike.append((span["key"], place, span["shift"]))
-                        continue  # just compared, for another key
-                    if found := common_passage(own, shingles, place + span["shift"], place, least, percent):
-                        shift, last = span["shift"], found[1]
-                        out.append((doc_id, leader, None, found[0], last + WIDTH, shift, None))
-                        continue
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc_id, leader, own, shingles, spans in _beside_leaders(batches):
+            shift, last, unlike = None, -1, []
+            for span in sorted(spans, key=lambda s: (s["shift"], s["place"])):
+                place = span["place"]
+                if span["shift"] == shift and place <= last:
+                    continue  # in the passage just found
+                if unlike and unlike[-1][1:] == (place, span["shift"]):
                     unlike.append((span["key"], place, span["shift"]))
-                was, places, _ = np.array(unlike, np.int64).reshape(-1, 3).T
-                for step in (-aside, aside):
-                    inside = (places + step >= 0) & (places + step < len(shingles))
-                    old, at = was[inside], places[inside]
-                    keys = mixed(shingles[at + step] + old.view(np.uint64) + np.uint64(step > 0)).view(np.int64)
-                    out += [(doc_id, leader, key, place, None, None, own_key) for key, place, own_key in zip(keys.tolist(), at.tolist(), old.tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(len(names))], names)
+                    continue  # just compared, for another key
+                if found := common_passage(own, shingles, place + span["shift"], place, least, percent):
+                    shift, last = span["shift"], found[1]
+                    yield doc_id, leader, found[0], last + WIDTH, shift, None, None
+                    continue
+                unlike.append((span["key"], place, span["shift"]))
+            was, places, _ = np.array(unlike, np.int64).reshape(-1, 3).T
+            for step in (-aside, aside):
+                inside = (places + step >= 0) & (places + step < len(shingles))
+                old, at = was[inside], places[inside]
+                keys = mixed(shingles[at + step] + old.view(np.uint64) + np.uint64(step > 0)).view(np.int64)
+                for key, place, own_key in zip(keys.tolist(), at.tolist(), old.tolist()):
+                    yield doc_id, leader, place, None, None, key, own_key
 
-    step = F.struct((F.col("at") - F.col("place")).alias("shift"), "place", "key")
-    spans = pairs.groupBy("leader", "id").agg(F.collect_list(step).alias("spans"))
-    parts = spans.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    queries = spans.join(parts, "leader").select("leader", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(True).alias("query"), "id", "spans")
-    leaders = parts.select(
-        "leader",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.lit(False).alias("query"),
-        F.col("leader").alias("id"),
-        F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"),
-    )
-    return (
-        queries.union(leaders)
-        .join(docs, "id")
-        .select("leader", "part", "query", "id", "spans", "text")
-        .repartition("leader", "part")
-        .sortWithinPartitions("leader", "part", "query")
-        .mapInArrow(compare, "id long, leader long, key long, start long, end long, shift long, was long")
-    )
+    names = (*PASSAGE, "key", "was")
+    return _with_leaders(pairs, docs).mapInArrow(lambda batches: _as_batches(compare(batches), names), ", ".join(f"{name} long" for name in names))
 
 
 def _exact_passages(places: DataFrame, texts: DataFrame, least: int) -> DataFrame:
@@ -276,25 +360,27 @@ def find_repeated_passages(docs: DataFrame, words: int = LEAST_WORDS, percent: i
     ship_package(docs.sparkSession)
     least = words - WIDTH + 1
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
-    one, same_key = F.struct("id", "place"), Window.partitionBy("key")
+    docs = _one_text_per_id(docs)
+    found = [_verbatim_passages(docs, least)]
+    known = staged(found[0].groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("known")), "known-passages")
+    texts = staged(_with_shared(docs.join(known, "id", "left"), least), "passage-texts")
+    keyed = staged(_keyed(texts, least), "passage-keys")
+    one = F.struct("id", "place")
     # The first document's other places are compared with the last document.
     other = F.when(F.col("id") == F.col("first.id"), F.col("last")).otherwise(F.col("first"))
-    texts = staged(_with_shared(docs, least), "passage-texts")
-    keyed, found = _keyed(texts, least), []
-    for aside in (*ASIDE, 0):
-        met = keyed.withColumns({"first": F.min(one).over(same_key), "last": F.max(one).over(same_key)})
-        met = met.where((F.col("first.id") < F.col("last.id")) & (one != F.col("first")))
+    for turn, aside in enumerate((*ASIDE, 0)):
+        ends = keyed.groupBy("key").agg(F.min(one).alias("first"), F.max(one).alias("last")).where("first.id < last.id")
+        met = keyed.join(ends, "key").where(one != F.col("first"))
         pairs = staged(met.select("key", other["id"].alias("leader"), other["place"].alias("at"), "id", "place"), "passage-pairs")
-        if found and pairs.isEmpty():
+        if turn and pairs.isEmpty():
             break
         compared = staged(_compared(pairs, texts.select("id", "text"), least, percent, aside), "compared-passages")
-        passages = ["id", "leader", "start", "end", "shift"]
-        if not found:
+        if not turn:
             mixed_keys = compared.where("key is not null").select(F.col("was").alias("key")).distinct()
             members = pairs.join(mixed_keys, "key")
             places = members.select("id", "place").union(members.select("leader", "at"))
-            found.append(_exact_passages(places, texts, least).select(passages))
-        found.append(compared.where("key is null").select(passages))
+            found.append(_exact_passages(places, texts, least).select(*PASSAGE))
+        found.append(compared.where("key is null").select(*PASSAGE))
         keyed = compared.where("key is not null").select("key", "id", F.col("start").cast("int").alias("place"))
     alike = reduce(DataFrame.union, found).withColumns({"like_start": F.expr("start + shift"), "like_end": F.expr("end + shift")})
     own = alike.select(F.col("id").alias("doc_id"), F.col("start").alias("start_word"), F.col("end").alias("end_word"), F.col("leader").alias("like_id"), "like_start", "like_end")
