@@ -9,7 +9,7 @@ merged and kept if enough of the template's pairs were found.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homestead.llm.staging import staged
@@ -46,9 +46,9 @@ def document_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _GAP), "")
 
 
-def _template_pairs(spark) -> DataFrame:
+def _template_pairs(spark: SparkSession, texts_of_kind: dict[bool, dict[str, str]]) -> DataFrame:
     rows = []
-    for exact, texts in ((True, PHRASES), (False, NOTICES)):
+    for exact, texts in texts_of_kind.items():
         for text, label in texts.items():
             words = text.split()
             rows += [(text, label, exact, len(words), at, *pair) for at, pair in enumerate(zip(words, words[1:]))]
@@ -57,14 +57,41 @@ def _template_pairs(spark) -> DataFrame:
     ).withColumn("pair", F.xxhash64("first", "second"))
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def notice_pairs(notices: DataFrame) -> DataFrame:
+    """Neighbouring words of the license texts in a table of (text, label), in the form the scan joins to.
+
+    Texts that differ only in case or punctuation count once, under the first
+    of their labels. Texts of fewer than two words can't be found.
+    """
+    words = document_words(F.col("text"))
+    texts = notices.select(F.array_join(words, " ").alias("template"), "label").where(~F.col("template").isin(*PHRASES))
+    placed = (
+        texts.groupBy("template").agg(F.min("label").alias("label"))
+        .withColumn("words", F.split("template", " "))
+        .where("size(words) > 1")
+        .select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 2)).alias("at"))
+    )
+    first, second = F.get("words", F.col("at")), F.get("words", F.col("at") + 1)
+    return placed.select(
+        "template", "label", F.lit(False).alias("exact"), F.size("words").alias("n"), "at",
+        first.alias("first"), second.alias("second"), F.xxhash64(first, second).alias("pair"),
+    )
+
+
+def scan_licenses(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """License passages of every document.
 
+    ``notices`` is a table of license texts (text, label), of any length and
+    number, to look for in place of the common openings in ``NOTICES``.
+
     Returns one row per row of ``docs``: doc_id, n_words, and ``spans``, an array
     of (start, end, label, exact, found) with word places from 0 and the share
     of the template's pairs found. Null or empty text has no words and no spans.
     """
-    pairs = F.broadcast(_template_pairs(docs.sparkSession))
+    if notices is None:
+        pairs = F.broadcast(_template_pairs(docs.sparkSession, {True: PHRASES, False: NOTICES}))
+    else:
+        pairs = _template_pairs(docs.sparkSession, {True: PHRASES}).union(notice_pairs(notices))
     words = docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"), document_words(F.col("text")).alias("words")
     ).withColumn("n_words", F.size("words").cast("long"))
@@ -107,7 +134,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         )
         .withColumn("found", F.col("found") / (F.col("n") - 1))
         .where(F.col("found") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_FOUND))
-        .where(F.col("end") - F.col("start") <= F.col("n") + NEAR * 2)
+        .where(F.col("end") - F.col("start") <= F.col("n") + F.greatest(F.lit(NEAR * 2), F.floor(F.col("n") / 10)))
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end", "label", "exact", "found"))).alias("spans"))
     )

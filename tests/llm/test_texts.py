@@ -98,6 +98,20 @@ def test_licenses_against_a_search_of_all_places(documents, rows):
         assert [(s.start, s.end, s.label) for s in found[i].spans if s.exact] == places
 
 
+def test_notices_from_a_table(spark):
+    """License texts made up for the test: whole ones are found by their words, with some left out or added."""
+    draw = random.Random(3)
+    terms = [f"term{draw.randrange(10**6)}" for _ in range(400)]
+    other = [f"clause{draw.randrange(10**6)}" for _ in range(30)]
+    notices = [(" ".join(terms), "house"), (", ".join(terms).upper(), "terms"), (" ".join(other), "other"), ("one", "short"), (None, "none")]
+    changed = terms[:100] + ["new", "words"] + terms[100:250] + terms[252:]
+    texts = ["a b " + " ".join(changed) + " c", "MIT License, " + " ".join(other), " ".join(terms[:200]), "one", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(docs, spark.createDataFrame(notices, "text string, label string"))
+    spans = {r.doc_id: [(s.start, s.end, s.label) for s in r.spans] for r in found.collect()}
+    assert spans == {0: [(2, 402, "house")], 1: [(0, 2, "mit"), (2, 32, "other")], 2: [], 3: [], 4: []}
+
+
 def test_notices_with_changed_words(spark):
     texts = [
         "x y Permission is hereby granted, free of any charge, to any person obtaining a copy of this software z",
