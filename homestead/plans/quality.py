@@ -19,15 +19,16 @@ LISTING_COLUMNS = (
 def validate_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Check every listing against the value domains; write clean and quarantined rows.
 
-    One pass writes both tables, partitioned by ``valid`` (``valid=true`` is
-    the clean table, ``valid=false`` the quarantine with its reason). Returns
-    source_file, file_row, id, valid and reason for every row, read back.
+    ``valid=true`` is the clean table, ``valid=false`` the quarantine with its
+    reason. Each is written by itself, so no task has to sort its rows by table.
+    Returns source_file, file_row, id, valid and reason for every row, read back.
     """
     listings = table(spark, folder, "house_listings")
     checked = q.validate_rows(listings)
     out = output_folder(spark, "validated")
     check_output_path(spark, out, table_paths(folder, "house_listings"))
-    checked.write.partitionBy("valid").parquet(out)
+    for valid in ("true", "false"):
+        checked.where(f"valid = {valid}").drop("valid").write.parquet(f"{out}/valid={valid}")
     back = spark.read.parquet(out).withColumn("valid", F.col("valid").cast("boolean"))
     return back.select("source_file", "file_row", "id", "valid", "reason")
 

@@ -94,3 +94,13 @@ def test_header_check_ignores_case_spaces_and_byte_order_marks(spark, scratch):
         ("spaced", True, True, 0),
         ("twice", False, False, 0),
     ]
+
+
+def test_validated_rows_are_written_without_sorting_them_by_table(spark, sf0001, monkeypatch):
+    def sorting(*_):
+        raise AssertionError("a write partitioned by a column sorts each task's rows")
+
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.partitionBy", sorting)
+    found = quality.validate_listings(spark, sf0001)
+    assert found.count() == spark.read.parquet(f"{sf0001}/house_listings.parquet").count()
+    assert found.where("valid != (reason is null)").isEmpty()
