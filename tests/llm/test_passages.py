@@ -1,10 +1,12 @@
 """Repeated passages against a search of all word runs. Texts are made up."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 
 from homestead.llm.repeated_passages import compact_windows, find_repeated_passages
+from homestead.session import checkpoint_root
 
 
 def test_compact_windows_against_all_passages():
@@ -92,3 +94,11 @@ def test_odd_rows(documents, no_documents):
     found = {r.doc_id for r in find_repeated_passages(documents).collect()}
     assert {1, 2, 3, 14, 15} <= found and not found & {4, 5, 6, 7, 8, 12, None}
     assert find_repeated_passages(no_documents).collect() == []
+
+
+def test_keys_and_pairs_are_deleted_once_they_are_used(spark, documents):
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "homestead"
+    before = set(folder.glob("*"))
+    assert find_repeated_passages(documents).count()
+    left = {path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before}
+    assert "passage-texts" in left and not left & {"verbatim-keys", "verbatim-pairs", "least-shingles", "passage-keys", "passage-spans", "exact-passages"}
