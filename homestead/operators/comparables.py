@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,44 +19,49 @@ def _house() -> Column:
     return F.struct(F.col("id").isNull().alias("no_id"), *names, F.col("price").isNull().alias("no_price"), "price")
 
 
-def closest(houses: list[tuple[int, dict]], k: int) -> list[tuple[int, dict]]:
-    """Of houses in order, as many as can be among the first ``k`` once any one id is left out."""
-    seen, kept = Counter(), []
-    for value, house in houses:
-        seen[house["id"]] += 1
-        if seen[house["id"]] <= k:
-            kept.append((value, house))
-        if len(kept) == 2 * k:
-            break
-    return kept
+def closest(ids: np.ndarray, starts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of houses in order, as many from each start on as can be among the first ``k`` once any one id is left out.
+
+    Returns the number of the start and the house's place for each. These are the first
+    ``2 * k`` houses, without those that come after ``k`` others of their id.
+    """
+    by_id = np.argsort(ids, kind="stable")
+    earlier = np.full(len(ids), -1)
+    same = ids[by_id[k:]] == ids[by_id[:-k]]
+    earlier[by_id[k:][same]] = by_id[:-k][same]
+    found, rows, width = [], np.arange(len(starts)), 2 * k
+    while len(rows):
+        places = starts[rows, None] + np.arange(width)
+        inside = places < len(ids)
+        fine = inside & (earlier[np.where(inside, places, 0)] < starts[rows, None]) if len(ids) else inside
+        fine &= np.cumsum(fine, 1) <= 2 * k
+        done = (fine.sum(1) == 2 * k) | ~inside[:, -1]
+        row, column = np.nonzero(fine & done[:, None])
+        found.append((rows[row], places[row, column]))
+        rows, width = rows[~done], 2 * width
+    return tuple(np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in (0, 1))
 
 
 def _candidates(cells: pa.Table, k: int) -> pa.Table:
-    """For each value asked for in one location, the closest houses at or below it and above it."""
-    houses, asked, rows = defaultdict(list), set(), []
-    loc = cells["loc"][0].as_py()
-    for value, house in zip(cells["value"].to_pylist(), cells["house"].to_pylist()):
-        if house:
-            houses[value].append((value, house))
-        else:
-            asked.add(value)
-    for cell in houses.values():
-        cell.sort(key=lambda found: tuple(found[1].values()))
-    values = sorted(asked | houses.keys())
-    near = []
-    for value in values:
-        near = closest(houses.get(value, []) + near, k)
-        if value in asked:
-            rows += [(value, *found) for found in near]
-    near = []
-    for value in reversed(values):
-        if value in asked:
-            rows += [(value, *found) for found in near]
-        near = closest(houses.get(value, []) + near, k)
-    house = pa.struct([(field.name, field.type) for field in cells.schema.field("house").type])
-    kinds = (pa.int64(), pa.int64(), house)
-    columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-    return pa.table([pa.array([loc] * len(rows), pa.int64()), *columns], ["loc", "value", "house_value", "house"])
+    """For each value asked for in one location, the closest houses at or below it and above it, by gap and then in order."""
+    loc, is_house = cells["loc"][0], pc.is_valid(cells["house"])
+    asked = np.unique(cells["value"].filter(pc.invert(is_house)).to_numpy())
+    houses = pa.RecordBatch.from_struct_array(pa.concat_arrays(cells["house"].filter(is_house).chunks or [pa.array([], cells["house"].type)]))
+    order = pc.sort_indices(houses, [(name, "ascending") for name in houses.schema.names])
+    houses, values = houses.take(order), cells["value"].filter(is_house).to_numpy()[order.to_numpy()]
+    ids = houses["id"].dictionary_encode("encode").indices.to_numpy()
+    upward, downward = np.argsort(values, kind="stable"), np.argsort(-values, kind="stable")
+    above = closest(ids[upward], np.searchsorted(values[upward], asked, "right"), k)
+    below = closest(ids[downward], np.searchsorted(-values[downward], -asked, "left"), k)
+    row = np.append(above[0], below[0])
+    place = np.append(upward[above[1]], downward[below[1]])
+    gap = np.abs(values[place] - asked[row])
+    nearest = np.lexsort((place, gap, row))
+    found = houses.take(pa.array(place[nearest]))
+    near = pa.StructArray.from_arrays([pa.array(gap[nearest]), pa.StructArray.from_arrays(found.columns, found.schema.names)], ["gap", "house"])
+    kind = pa.list_(pa.field("element", near.type))
+    ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(asked)))).astype(np.int32)
+    return pa.table([pa.repeat(loc, len(asked)), pa.array(asked), pa.ListArray.from_arrays(pa.array(ends), near, kind)], ["loc", "value", "near"])
 
 
 def comparable_houses(listings: DataFrame, history: DataFrame, k: int = 3) -> DataFrame:
@@ -86,10 +91,8 @@ def comparable_houses(listings: DataFrame, history: DataFrame, k: int = 3) -> Da
     asked = valued.select("loc", "value").distinct().withColumn("house", F.lit(None).cast(houses.schema["house"].dataType))
     kind = houses.schema["house"].dataType.simpleString()
     near = houses.union(asked).groupBy("loc").applyInArrow(
-        lambda cells: _candidates(cells, k), f"loc long, value long, house_value long, house {kind}"
+        lambda cells: _candidates(cells, k), f"loc long, value long, near array<struct<gap: long, house: {kind}>>"
     )
-    gap = F.abs(F.col("house_value") - F.col("value")).alias("gap")
-    near = near.groupBy("loc", "value").agg(F.array_sort(F.collect_list(F.struct(gap, "house"))).alias("near"))
     own = F.col("listing.id")
     others = F.filter("near", lambda found: own.isNull() | found["house"]["id"].isNull() | (found["house"]["id"] != own))
     return (

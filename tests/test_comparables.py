@@ -2,7 +2,9 @@
 
 import random
 
-from homestead.operators.comparables import comparable_houses
+import numpy as np
+
+from homestead.operators.comparables import closest, comparable_houses
 
 HOUSE = "id long, loc long, size long, rooms long, bathrooms long, year long, price long"
 
@@ -38,3 +40,12 @@ def test_against_all_houses_of_the_location(spark):
 def test_without_history_or_listings(spark):
     one, none = spark.createDataFrame([(1, 1, 50, 1, 1, 0, 5)], HOUSE), spark.createDataFrame([], HOUSE)
     assert comparable_houses(one, none).collect() == comparable_houses(none, one).collect() == []
+
+
+def test_all_starts_are_searched_at_once():
+    ids = np.random.default_rng(3).integers(0, 4, 200)
+    starts = np.arange(201)
+    row, place = closest(ids, starts, 3)
+    for start in starts:
+        expected = [i for i in range(start, 200) if np.count_nonzero(ids[start:i] == ids[i]) < 3][:6]
+        assert sorted(place[row == start]) == expected
