@@ -98,3 +98,15 @@ def test_glob_translation():
     assert not rx.match("current-data/a/b/housing_data_1.csv")
     assert re.match(glob_to_regex("img*"), "img0001.bmp") and not re.match(glob_to_regex("img*"), "other.bmp")
     assert re.match(glob_to_regex("{a,b}?.csv"), "b1.csv")
+
+
+def test_sharded_export_computes_its_rows_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    csv_sharded_export(spark.range(500).mapInPandas(counted, "id long"), f"file://{scratch}/once", 7)
+    assert computed.value == 500
