@@ -34,6 +34,8 @@ LONGEST = 5
 FILTER_BITS = 27
 #: Bytes of text worked on at once; fingerprints and distinct phrases kept back to be counted together.
 _PORTION, _PENDING, _PHRASES = 1 << 20, 1 << 20, 300_000
+#: Tasks of the last pass for each core.
+TASKS_PER_CORE = 2
 
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -177,26 +179,43 @@ def same_as_first(words: Words, begin: np.ndarray, end: np.ndarray, first: np.nd
     return same
 
 
-def phrase_texts(words: Words, length: int, bitmap: np.ndarray) -> Iterator[tuple[bytes, int]]:
-    """Texts of the marked phrases of one length, with how often each one occurs."""
-    text, firsts = words.letters.data, words.phrases(length)
-    prints = words.fingerprints(firsts, length)
-    kept = marked(bitmap, prints)
-    firsts = firsts[kept]
-    begin, end = words.starts[firsts], words.ends[firsts + (length - 1)]
-    _, first, group = np.unique(prints[kept], return_index=True, return_inverse=True)
-    same = same_as_first(words, begin, end, first[group])
-    others = np.flatnonzero(~same)
-    counts = np.append(np.bincount(group[same], minlength=len(first)), np.ones(len(others), np.int64))
-    places = np.append(first, others)
-    for a, b, n in zip(begin[places].tolist(), end[places].tolist(), counts.tolist()):
-        yield bytes(text[a:b]), n
+def marked_phrases(words: Words, bitmap: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, first words and fingerprints of the phrases that are marked, as is everything inside them.
+
+    A mark alone also lets rare phrases through, the more of them the more phrases are frequent.
+    """
+    fine = np.ones(len(words.starts) + 1, bool)
+    for length in range(1, LONGEST + 1):
+        firsts = words.phrases(length)
+        firsts = firsts[fine[firsts] & fine[firsts + 1]]
+        prints = words.fingerprints(firsts, length)
+        kept = marked(bitmap, prints)
+        firsts = firsts[kept]
+        yield length, firsts, prints[kept]
+        fine[:] = False
+        fine[firsts] = True
+
+
+def phrase_texts(words: Words, bitmap: np.ndarray) -> Iterator[tuple[bytes, int]]:
+    """Texts of the marked phrases, with how often each one occurs."""
+    text = words.letters.data
+    for length, firsts, prints in marked_phrases(words, bitmap):
+        begin, end = words.starts[firsts], words.ends[firsts + (length - 1)]
+        _, first, group = np.unique(prints, return_index=True, return_inverse=True)
+        same = same_as_first(words, begin, end, first[group])
+        others = np.flatnonzero(~same)
+        counts = np.append(np.bincount(group[same], minlength=len(first)), np.ones(len(others), np.int64))
+        places = np.append(first, others)
+        for a, b, n in zip(begin[places].tolist(), end[places].tolist(), counts.tolist()):
+            yield bytes(text[a:b]), n
 
 
 def count_phrases(texts: DataFrame, bitmap: Broadcast) -> DataFrame:
     """``lang``, text and ``n`` of all marked phrases, in parts to be added up.
 
-    The empty phrase stands for all words of a language.
+    The empty phrase stands for all words of a language. Each task gives a row for nearly
+    every frequent phrase. So there are as many tasks as keep all cores busy, and not
+    more of them for more text.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,14 +231,14 @@ def count_phrases(texts: DataFrame, bitmap: Broadcast) -> DataFrame:
             for lang, words in portions(batch):
                 counts = found.setdefault(lang, Counter())
                 counts[b""] += len(words.starts)
-                for length in range(1, LONGEST + 1):
-                    for phrase, n in phrase_texts(words, length, bitmap.value):
-                        counts[phrase] += n
+                for phrase, n in phrase_texts(words, bitmap.value):
+                    counts[phrase] += n
                 if sum(map(len, found.values())) > _PHRASES:
                     yield from counted()
         yield from counted()
 
-    return texts.mapInArrow(count, "lang string, phrase string, n long")
+    tasks = TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(tasks).mapInArrow(count, "lang string, phrase string, n long")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:

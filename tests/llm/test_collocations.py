@@ -69,3 +69,21 @@ def test_occurrences_are_compared_with_the_first_one():
     texts = [words.letters[a:b].tobytes() for a, b in zip(begin, end)]
     same = collocations.same_as_first(words, begin, end, np.zeros(len(firsts), np.int64))
     assert same.tolist() == [t == texts[0] for t in texts] and 1 < same.sum() < len(texts)
+
+
+def test_more_parts_of_text_give_no_more_rows(spark):
+    texts = spark.createDataFrame([("en", "in the long run")] * 400, "lang string, text string").repartition(100)
+    everything = spark.sparkContext.broadcast(np.full(1 << (collocations.FILTER_BITS - 3), 255, np.uint8))
+    rows = collocations.count_phrases(texts, everything).collect()
+    tasks = collocations.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert tasks < 100 and len(rows) <= 11 * tasks
+    assert sum(n for _, phrase, n in rows if phrase == "the long") == 400
+
+
+def test_rare_phrases_with_a_mark_are_left_out():
+    words = collocations.split_words(["one two three"], "en")
+    bitmap = np.zeros(1 << (collocations.FILTER_BITS - 3), np.uint8)
+    for first, length in ((0, 1), (1, 1), (0, 2), (1, 2), (0, 3)):
+        place = int(words.fingerprints(np.array([first]), length)[0]) >> (64 - collocations.FILTER_BITS)
+        bitmap[place >> 3] |= 1 << (place & 7)
+    assert dict(collocations.phrase_texts(words, bitmap)) == {b"one": 1, b"two": 1, b"one two": 1}
